@@ -94,4 +94,4 @@ def header(headers, name: str) -> Column:
     """
     wanted = name.lower()
     entries = F.filter(F.map_entries(col_of(headers)), lambda e: F.lower(e["key"]) == wanted)
-    return F.element_at(entries, 1)["value"]
+    return F.try_element_at(entries, F.lit(1))["value"]
