@@ -214,8 +214,8 @@ def _first_token_name(names: Column) -> Column:
                   PAGE_TOKEN_NAMES, F).otherwise(F.lit(None).cast("string"))
 
 
-def detect_paging(docs: DataFrame, methods: DataFrame | None = None) -> DataFrame:
-    """Methods that return paged collections, with their token names.
+def paging_tokens(docs: DataFrame, methods: DataFrame | None = None) -> DataFrame:
+    """Token names of every method, null where a side has none.
 
     The response token is looked up among the response schema's properties
     (one ``$ref`` hop); the request token among the method's parameters,
@@ -244,6 +244,12 @@ def detect_paging(docs: DataFrame, methods: DataFrame | None = None) -> DataFram
         F.coalesce(param_token, body_token).alias("request_token"),
         response_token.alias("response_token"),
         param_token.isNull().alias("token_in_body"))
+    return out
+
+
+def detect_paging(docs: DataFrame, methods: DataFrame | None = None) -> DataFrame:
+    """Methods that return paged collections, with their token names."""
+    out = paging_tokens(docs, methods)
     return out.where(F.col("request_token").isNotNull() & F.col("response_token").isNotNull())
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -89,3 +90,20 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, tables):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"got {g}\nwant {w}"
+
+
+@pytest.fixture(scope="session")
+def described(spark, sf_dir):
+    rows = spark.read.parquet(f"{sf_dir}/api_descriptions.parquet").collect()
+    valid = []
+    for r in rows:
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("name"), str) and isinstance(doc.get("version"), str):
+            valid.append((r.fetched_at, r.path, doc))
+    current = {}
+    for fetched, path, doc in sorted(valid, key=lambda t: (t[0], t[1])):
+        current[(doc["name"], doc["version"])] = doc
+    return current

@@ -7,41 +7,14 @@ import re
 
 import pytest
 
+from catalog_walk import walk_methods
+
 from restlake.plans import catalog
 
 SHIFTS = {"KB": 10, "MB": 20, "GB": 30, "TB": 40}
 TOKENS = ["pageToken", "nextPageToken"]
 
 
-@pytest.fixture(scope="module")
-def described(spark, sf_dir):
-    rows = spark.read.parquet(f"{sf_dir}/api_descriptions.parquet").collect()
-    valid = []
-    for r in rows:
-        try:
-            doc = json.loads(r.body)
-        except ValueError:
-            continue
-        if isinstance(doc, dict) and isinstance(doc.get("name"), str) and isinstance(doc.get("version"), str):
-            valid.append((r.fetched_at, r.path, doc))
-    current = {}
-    for fetched, path, doc in sorted(valid, key=lambda t: (t[0], t[1])):
-        current[(doc["name"], doc["version"])] = doc
-    return current
-
-
-def walk_methods(doc):
-    out = []
-
-    def visit(node, prefix):
-        for m in (node.get("methods") or {}).values():
-            out.append((prefix, m))
-        for name, sub in (node.get("resources") or {}).items():
-            visit(sub, name if not prefix else f"{prefix}.{name}")
-    visit(doc, "")
-    return out
-
-
 def limit(size):
     if size is None or len(size) < 2:
         return None
