@@ -44,24 +44,26 @@ def classify_errors(exchanges: DataFrame) -> DataFrame:
     One row per distinct attempt with status 300 or above: the message, the
     detail and whether the reply may be retried.
     """
-    failed = dedup_exchanges(exchanges.where(is_http_error("status")))
+    # Copies of a line are identical, so the body is read before the
+    # deduplication shuffle and only the small derived columns cross it.
     body = parse_bytes("content")
     text = F.col("content").cast("string")
-    return failed.select(
+    failed = exchanges.where(is_http_error("status")).select(
         "exchange_id", "request_id", "api", "version", "method_id", "status", "ts",
         error_message(body, "reason").alias("message"),
         error_detail(body, text).alias("detail"),
         is_retryable("status", "content", body).alias("retryable"),
     )
+    return dedup_exchanges(failed)
 
 
 def with_attempt_flags(exchanges: DataFrame) -> DataFrame:
-    """Add ``retryable`` (status rule) and ``failed`` to attempt rows."""
+    """Add ``retryable`` (status rule) and ``failed``, dropping the body."""
     return exchanges.withColumns({
         "retryable": F.when(F.col("status").isNull(), F.lit(True))
                       .otherwise(is_retryable("status", "content")),
         "failed": is_failure("status"),
-    })
+    }).drop("content")
 
 
 def request_outcomes(exchanges: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
@@ -72,7 +74,7 @@ def request_outcomes(exchanges: DataFrame, retries: int = DEFAULT_RETRIES) -> Da
     first; otherwise it is exhausted after ``retries + 1`` attempts, or still
     pending, with the bound ``2**attempts`` seconds on the next wait.
     """
-    log = with_attempt_flags(dedup_exchanges(exchanges, "request_id"))
+    log = dedup_exchanges(with_attempt_flags(exchanges), "request_id")
     decisive = is_success("status") | (is_http_error("status") & ~F.col("retryable"))
     keyed = log.withColumn("k", order_key())
     per_request = keyed.groupBy("request_id").agg(
@@ -115,11 +117,12 @@ def throttled_flag() -> Column:
 
 def failure_counts(exchanges: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
     """Attempts, failures and throttled attempts per time bucket and API."""
-    log = dedup_exchanges(exchanges)
-    return log.groupBy(bucket.alias(bucket_name), "api").agg(
+    flagged = exchanges.select("exchange_id", "api", bucket.alias(bucket_name),
+                               is_failure("status").alias("failed"), throttled_flag().alias("throttled"))
+    return dedup_exchanges(flagged).groupBy(bucket_name, "api").agg(
         F.count("*").alias("attempts"),
-        F.count_if(is_failure("status")).alias("failures"),
-        F.count_if(throttled_flag()).alias("throttled"),
+        F.count_if("failed").alias("failures"),
+        F.count_if("throttled").alias("throttled"),
     )
 
 
