@@ -140,3 +140,23 @@ def method_usage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
         F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         "last_used")
+
+
+READ_CATALOG_SQL = r"""
+WITH f AS (
+  SELECT path, fetched_at, body,
+         CASE WHEN regexp_full_match(body, '\s*') THEN 'empty'
+              WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN json_type(body) <> 'OBJECT' OR json_type(body, '$.name') IS DISTINCT FROM 'VARCHAR'
+                   OR json_type(body, '$.version') IS DISTINCT FROM 'VARCHAR' THEN 'not_object' END AS error
+  FROM api_descriptions
+), v AS (
+  SELECT *, CASE WHEN error IS NULL THEN json_extract_string(body, '$.name') END AS api,
+            CASE WHEN error IS NULL THEN json_extract_string(body, '$.version') END AS version
+  FROM f
+)
+SELECT path, api, version, fetched_at, error,
+       coalesce(error IS NULL AND row_number() OVER (PARTITION BY error IS NULL, api, version
+                                                     ORDER BY fetched_at DESC, path DESC) = 1, false) AS current
+FROM v
+"""

@@ -43,3 +43,28 @@ def cache_hit_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct(F.when(~F.col("hit"), F.col("url"))).alias("refetch_urls"),
     ).select("day", "caller", "lookups", "hits", (F.col("hits") / F.col("lookups")).alias("hit_rate"),
              "refetch_urls")
+
+
+# Lookups served from the latest stored GET response, in SQL.
+_SERVED_SQL = """
+WITH s AS (SELECT DISTINCT ON (exchange_id) exchange_id, uri, ts FROM exchanges
+           WHERE verb = 'GET' AND status = 200 AND content IS NOT NULL),
+m AS (SELECT l.lookup_id, l.asked_at, l.caller, l.url,
+             arg_max(s.exchange_id, (s.ts, s.exchange_id)) AS x, max(s.ts) AS ts
+      FROM lookups l LEFT JOIN s ON s.uri = l.url AND s.ts <= l.asked_at
+      GROUP BY l.lookup_id, l.asked_at, l.caller, l.url),
+served AS (SELECT *, coalesce(epoch_us(asked_at) < epoch_us(ts) + 86400000000, false) AS hit FROM m)
+"""
+
+RESPONSE_CACHE_REFRESH_SQL = _SERVED_SQL + """
+SELECT lookup_id, hit, CASE WHEN hit THEN x END AS exchange_id,
+       CASE WHEN hit THEN CAST(floor((epoch_us(asked_at) - epoch_us(ts)) / 1000000) AS BIGINT) END AS age_s
+FROM served
+"""
+
+CACHE_HIT_RATE_DAILY_SQL = _SERVED_SQL + """
+SELECT CAST(timezone('UTC', asked_at) AS DATE) AS day, caller, count(*) AS lookups,
+       count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE hit) / count(*) AS hit_rate,
+       count(DISTINCT url) FILTER (WHERE NOT hit) AS refetch_urls
+FROM served GROUP BY ALL
+"""

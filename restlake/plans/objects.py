@@ -85,3 +85,19 @@ def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.select("object_id", "request_no", "good",
                             F.col("received_after").cast("bigint").alias("received"),
                             fraction.cast("double").alias("fraction"))
+
+
+READ_OBJECTS_SQL = """
+WITH o AS (SELECT object_id, file_name, size AS declared, octet_length(content) AS size,
+                  CASE WHEN strpos(file_name, '.') > 0 THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) END AS ext
+           FROM uploads)
+SELECT object_id, file_name, ext,
+       CASE ext WHEN 'pdf' THEN 'application/pdf' WHEN 'png' THEN 'image/png' WHEN 'jpg' THEN 'image/jpeg'
+                WHEN 'jpeg' THEN 'image/jpeg' WHEN 'csv' THEN 'text/csv' WHEN 'txt' THEN 'text/plain'
+                WHEN 'gz' THEN 'application/gzip' WHEN 'mp4' THEN 'video/mp4' WHEN 'html' THEN 'text/html'
+                WHEN 'svg' THEN 'image/svg+xml' WHEN 'json' THEN 'application/json'
+                WHEN 'xlsx' THEN 'application/vnd.openxmlformats-officedocument.spreadsheetml.sheet'
+                ELSE 'application/octet-stream' END AS guessed_mime,
+       size, coalesce(declared IS NOT NULL AND declared <> size, false) AS size_mismatch
+FROM o
+"""
