@@ -11,7 +11,8 @@ from restlake.session import work_path
 from restlake.sources.tables import read_table
 
 
-def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queued upload screened against its method, with its mode and chunks."""
     uploads = read_table(spark, data_dir, "uploads")
     screened = objects.screen(uploads, catalog.methods(spark, data_dir))
     return objects.plan_uploads(screened)
@@ -34,7 +35,7 @@ def media_upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the admitted plan and the rejected objects below the shared folder.
     """
-    plan = _plan(spark, data_dir).select("object_id", "admitted", "reason", "mode", "n_chunks") \
+    plan = upload_plan(spark, data_dir).select("object_id", "admitted", "reason", "mode", "n_chunks") \
         .checkpoint(eager=True)
     plan.where("admitted").write.mode("overwrite").parquet(work_path(spark, "uploads", "plan"))
     plan.where("not admitted").write.mode("overwrite").parquet(work_path(spark, "uploads", "rejected"))
@@ -43,12 +44,12 @@ def media_upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte ranges of every admitted upload, with a digest per chunk."""
-    return objects.split_chunks(_plan(spark, data_dir))
+    return objects.split_chunks(upload_plan(spark, data_dir))
 
 
 def upload_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queued upload volume per API, media type and mode."""
-    plan = _plan(spark, data_dir)
+    plan = upload_plan(spark, data_dir)
     return plan.groupBy("api", "type", "mode").agg(
         F.count("*").alias("objects"),
         F.sum("length").cast("bigint").alias("bytes"),

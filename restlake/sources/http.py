@@ -127,6 +127,20 @@ def fetch_rows(requests: DataFrame, transport: Callable, retries: int = 0, parti
     return spread.mapInPandas(run, EXCHANGE_SCHEMA)
 
 
+def enrich(table: DataFrame, attempts: DataFrame, on: str = "request_id") -> DataFrame:
+    """Each row of ``table`` with the final attempt of its request.
+
+    ``attempts`` is the (written) output of :func:`fetch_rows`; rows whose
+    request was never sent keep null reply columns.
+    """
+    final = attempts.groupBy("request_id").agg(
+        F.max("attempt").alias("attempts"),
+        F.max_by(F.struct("status", "reason", "transport_error", "response_headers", "content"),
+                 "attempt").alias("r"))
+    return table.join(final.withColumnRenamed("request_id", on), on, "left").select(
+        *table.columns, "attempts", "r.*")
+
+
 def _with_token(uri: str, body: str | None, name: str, token: str, in_body: bool) -> tuple[str, str | None]:
     if in_body:
         data = json.loads(body) if body else {}
