@@ -74,6 +74,17 @@ def test_fetch_rows_retries_per_rule(spark):
     assert len(by["c"]) == 4 and all(e for _, _, e in by["c"])
 
 
+def test_enrich_keeps_every_row_with_its_final_attempt(spark):
+    reqs = spark.createDataFrame(
+        [(1, "a", "GET", "https://flaky.example/a"), (2, "a", "GET", "https://flaky.example/a"),
+         (3, "b", "GET", "https://limited.example/b"), (4, None, "GET", None)],
+        "row_id int, request_id string, verb string, uri string")
+    attempts = http.fetch_rows(reqs.where("request_id is not null"), make_transport(), retries=3,
+                               sleep=lambda s: None).cache()
+    got = {r.row_id: (r.attempts, r.status) for r in http.enrich(reqs, attempts).collect()}
+    assert got == {1: (3, 200), 2: (3, 200), 3: (2, 200), 4: (None, None)}
+
+
 def test_scan_collection_follows_tokens(spark):
     seeds = spark.createDataFrame([("s1", "GET", "https://list.example/items?alt=json")],
                                   "request_id string, verb string, uri string")
