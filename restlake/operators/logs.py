@@ -20,17 +20,15 @@ from restlake.functions.json import parse_bytes
 DEFAULT_RETRIES = 3
 
 
-def dedup_exchanges(exchanges: DataFrame, cluster_by: str | None = None) -> DataFrame:
+def dedup_exchanges(exchanges: DataFrame) -> DataFrame:
     """One row per ``exchange_id``.
 
-    With ``cluster_by`` the log is first hash-partitioned by that column and
-    deduplicated on (cluster_by, exchange_id); copies of a line share every
-    value, so the result is the same, and a following window or aggregate on
-    ``cluster_by`` reuses the partitioning instead of shuffling again.
+    Copies collapse in a partial aggregate on each map task before the
+    shuffle, so a line shipped very many times reaches the shuffle at most
+    once per task and never lands whole in one reducer.  Following windows
+    and aggregates shuffle the deduplicated log again on their own keys.
     """
-    if cluster_by is None:
-        return exchanges.dropDuplicates(["exchange_id"])
-    return exchanges.repartition(cluster_by).dropDuplicates([cluster_by, "exchange_id"])
+    return exchanges.dropDuplicates(["exchange_id"])
 
 
 def order_key(attempt="attempt", exchange_id="exchange_id") -> Column:
@@ -74,7 +72,7 @@ def request_outcomes(exchanges: DataFrame, retries: int = DEFAULT_RETRIES) -> Da
     first; otherwise it is exhausted after ``retries + 1`` attempts, or still
     pending, with the bound ``2**attempts`` seconds on the next wait.
     """
-    log = dedup_exchanges(with_attempt_flags(exchanges), "request_id")
+    log = dedup_exchanges(with_attempt_flags(exchanges))
     decisive = is_success("status") | (is_http_error("status") & ~F.col("retryable"))
     keyed = log.withColumn("k", order_key())
     per_request = keyed.groupBy("request_id").agg(
@@ -138,7 +136,7 @@ def transport_failure_report(exchanges: DataFrame) -> DataFrame:
     ``recovered`` counts the affected requests that succeed at a later
     attempt.
     """
-    log = dedup_exchanges(exchanges, "request_id")
+    log = dedup_exchanges(exchanges)
     later = Window.partitionBy("request_id").orderBy("attempt", "exchange_id") \
         .rowsBetween(1, Window.unboundedFollowing)
     marked = log.withColumn("recovers", F.max(is_success("status").cast("int")).over(later))
@@ -196,7 +194,7 @@ def distinct_uris_daily(exchanges: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def slowest_requests(exchanges: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` requests with the most logged time over all attempts."""
-    log = dedup_exchanges(exchanges, "request_id")
+    log = dedup_exchanges(exchanges)
     per_request = log.groupBy("request_id").agg(
         F.min(F.struct(order_key().alias("k"), "method_id")).alias("first"),
         F.count("*").cast("int").alias("attempts"),
@@ -231,7 +229,7 @@ def traffic_daily_summary(exchanges: DataFrame) -> DataFrame:
     A request counts on the day of its earliest attempt, under the method of
     its first attempt, and succeeds when its last attempt is a 2xx.
     """
-    log = dedup_exchanges(exchanges, "request_id")
+    log = dedup_exchanges(exchanges)
     per_request = log.groupBy("request_id").agg(
         F.min("ts").alias("first_ts"),
         F.min(F.struct(order_key().alias("k"), "api", "version", "method_id")).alias("first"),
