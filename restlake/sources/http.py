@@ -311,13 +311,17 @@ def download_objects(manifest: DataFrame, transport: Callable, chunk_bytes: int
     return work.mapInPandas(run, MEDIA_SCHEMA)
 
 
-def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None = None) -> DataFrame:
+def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None = None,
+                   retries: int = 0) -> DataFrame:
     """Upload admitted objects in their mode; one receipt per object.
 
     ``plan`` needs object_id, upload_uri, mode (media, multipart or
     resumable), type, content and may carry metadata, chunk (bytes per
     chunk) and offset (resume point).  Objects spread over tasks by id; the
-    chunks of one object are sent in order by the task that holds it.
+    chunks of one object are sent in order by the task that holds it.  A
+    resumable chunk that fails with 5xx or a transient error is recovered up
+    to ``retries`` times by asking the session for the bytes it holds and
+    going on from there.
     """
     cols = plan.columns
     prepared = plan.where(F.col("mode").isNotNull()).select(
@@ -353,13 +357,24 @@ def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None
                 if status not in (200, 201) or not session:
                     return {"object_id": r.object_id, "outcome": "error", "status": status,
                             "attempts": attempts, "response": _text(reply), "error": "no upload session"}
-                total, pos = len(content), int(r.offset or 0)
+                total, pos, recovered = len(content), int(r.offset or 0), 0
                 step = int(r.chunk) if r.chunk and r.chunk > 0 else max(total - pos, 0)
                 while True:
                     piece = content[pos:pos + step] if step else b""
                     rng = f"bytes {pos}-{pos + len(piece) - 1}/{total}" if piece else f"bytes */{total}"
                     attempts += 1
-                    status, headers, reply = client.send("PUT", session, {"Content-Range": rng}, piece)
+                    try:
+                        status, headers, reply = client.send("PUT", session, {"Content-Range": rng}, piece)
+                    except TRANSIENT_ERRORS:
+                        if recovered >= retries:
+                            raise
+                        status, headers, reply = None, {}, None
+                    if (status is None or status >= 500) and recovered < retries:
+                        # Ask the session how much it holds, then go on from there.
+                        recovered += 1
+                        attempts += 1
+                        status, headers, reply = client.send("PUT", session, {"Content-Range": f"bytes */{total}"},
+                                                             b"")
                     if status == 308:
                         acked = {k.lower(): v for k, v in (headers or {}).items()}.get("range")
                         pos = int(acked.rsplit("-", 1)[1]) + 1 if acked else 0

@@ -132,6 +132,47 @@ def test_upload_objects_modes(spark):
     assert got["u2"].outcome == got["u3"].outcome == "ok"
 
 
+def flaky_session_transport(failure):
+    """A made-up upload endpoint whose session fails the second chunk once."""
+
+    class Flaky:
+        def __init__(self):
+            self.held, self.puts = b"", 0
+
+        def send(self, verb, uri, headers, body):
+            if verb == "POST":
+                return 200, {"Location": "https://up.example/s1"}, b""
+            total = int(headers["Content-Range"].rsplit("/", 1)[1])
+            if headers["Content-Range"].startswith("bytes */"):
+                ack = {"Range": f"bytes=0-{len(self.held) - 1}"} if self.held else {}
+                return (200, {}, b"done") if len(self.held) == total else (308, ack, b"")
+            self.puts += 1
+            if self.puts == 2:
+                if failure == "error":
+                    raise ConnectionError("reset by peer")
+                return 503, {}, b"busy"
+            self.held += body
+            if len(self.held) < total:
+                return 308, {"Range": f"bytes=0-{len(self.held) - 1}"}, b""
+            return 200, {}, hashlib.sha256(self.held).hexdigest().encode()
+    return Flaky
+
+
+def test_resumable_upload_recovers_from_the_session_offset(spark):
+    content = bytes(range(250)) * 10
+    plan = spark.createDataFrame(
+        [("u1", "https://up.example/files", "resumable", "image/png", bytearray(content), None, 1000, 0)],
+        "object_id string, upload_uri string, mode string, type string, content binary, metadata string, "
+        "chunk long, offset long")
+    for failure in ("status", "error"):
+        failed = http.upload_objects(plan, flaky_session_transport(failure), partitions=1).collect()[0]
+        assert failed.outcome == "error"
+        got = http.upload_objects(plan, flaky_session_transport(failure), partitions=1, retries=1).collect()[0]
+        assert got.outcome == "ok" and got.response == hashlib.sha256(content).hexdigest()
+        # session, three chunks, the failed send and the offset question
+        assert got.attempts == 1 + 3 + 1 + 1
+
+
 def test_should_retry_rule():
     assert http.should_retry(500, b"") and http.should_retry(429, b"")
     assert not http.should_retry(403, b"") and not http.should_retry(404, b"{}")
