@@ -10,18 +10,19 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import itertools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from restlake.llm.frames import Shared, map_texts, read
-from restlake.llm.vocabulary import block_words, reassemble
+from restlake.llm.vocabulary import block_words, pack, reassemble, unpack
 
 #: How the tokenizer splits texts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,6 +92,32 @@ def _tokenizer(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def answers(batches: list[pa.RecordBatch], known: dict[bytes, list[int]], encode_one) -> Iterator[pa.RecordBatch]:
+    """The ids of the words in ``batches``, packed into one row per block.
+    ``known`` keeps the ids of every word met before."""
+    blocks, slots, ids = [], [], []
+    for batch in batches:
+        for word in batch.column(2).to_pylist():
+            found = known.get(word)
+            if found is None:
+                found = known[word] = encode_one(word.decode())
+            ids.append(found)
+        blocks.append(batch.column(0).to_numpy())
+        slots.append(batch.column(1).to_numpy())
+    if not ids:
+        return
+    block, slot = np.concatenate(blocks), np.concatenate(slots)
+    order = np.lexsort((slot, block))
+    edges = np.r_[0, np.flatnonzero(np.diff(block[order])) + 1, len(order)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        lists = [ids[i] for i in order[a:b].tolist()]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        flat = np.fromiter(itertools.chain.from_iterable(lists), np.int64, int(sizes.sum()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block[order[a]]], pa.int64()), *[pa.array([pack(x)], pa.binary()) for x in (slot[order[a:b]], sizes, flat)]],
+            names=["block", "slots", "sizes", "ids"])
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str = "text") -> DataFrame:
     """Token ids of every whole text: ``row`` (the ``keep`` columns) and ``ids``.
 
@@ -100,27 +127,34 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str
     tokenizer = Shared(docs.sparkSession, ranks, _tokenizer)
     found, sequences = block_words(docs, keep, text, split_texts)
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def ids_of(column: pa.Array) -> pa.Array:
-        one = tokenizer().encode_ordinary
-        return pa.array([one(word.decode()) for word in column.to_pylist()], pa.list_(pa.int32()))
+    def encode_words(batches):
+        known: dict[bytes, list[int]] = {}
+        one, waiting = tokenizer().encode_ordinary, []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(len(b) for b in waiting) >= GROUP_TOKENS:
+                yield from answers(waiting, known, one)
+                waiting = []
+        yield from answers(waiting, known, one)
 
-    encoded = found.select("word").distinct().withColumn("ids", ids_of("word"))
-    values = found.join(encoded, "word").select("block", "slot", "ids")
+    # Words are dealt by their hash, so all uses of a word meet in one task.
+    values = found.select("block", "slot", "word").repartition("word").mapInArrow(
+        encode_words, "block long, slots binary, sizes binary, ids binary")
 
     def build(values: pa.Table, slots: np.ndarray, lengths: np.ndarray):
-        lists = values.column("ids").combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        bounds = np.asarray(lists.offsets, np.int64)
-        flat, sizes = np.asarray(lists.values, np.int32)[: bounds[-1]], np.diff(bounds)
+        at, sizes, flat = (np.concatenate([np.zeros(0, np.int64), *[unpack(x.as_py()).astype(np.int64) for x in values.column(name)]])
+                           for name in ("slots", "sizes", "ids"))
+        ends = np.cumsum(sizes)
+        bounds, many = np.zeros((2, int(at.max(initial=-1)) + 1), np.int64)
+        bounds[at], many[at] = ends - sizes, sizes
         edges, row = np.r_[0, np.cumsum(lengths)], 0
         while row < len(lengths):
             last = max(row + 1, int(np.searchsorted(edges, edges[row] + GROUP_TOKENS, "right")) - 1)
             part = slots[edges[row]:edges[last]]
-            many = np.r_[0, np.cumsum(sizes[part])]
-            places = np.repeat(bounds[part] - many[:-1], sizes[part]) + np.arange(many[-1])
-            ends = many[edges[row:last + 1] - edges[row]]
-            yield [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[places]))]
+            before = np.r_[0, np.cumsum(many[part])]
+            places = np.repeat(bounds[part] - before[:-1], many[part]) + np.arange(before[-1])
+            ends = before[edges[row:last + 1] - edges[row]]
+            yield [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[places], pa.int32()))]
             row = last
 
     return reassemble(values, sequences, build, StructType([StructField("ids", ArrayType(IntegerType()))]))
@@ -160,11 +194,16 @@ def round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None
     text = StringType()
 
     def digests(column: pa.Array) -> list[pa.Array]:
-        decoded, flat = joined(column, table()), np.asarray(column.flatten(), "<u4")
         edges = np.asarray(column.offsets, np.int64) - column.offsets[0].as_py()
-        return [pa.array(np.diff(edges)),
-                pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(edges[:-1], edges[1:])], pa.string()),
-                pa.array([hashlib.sha256(value.as_buffer() or b"").hexdigest() for value in decoded], pa.string())]
+        of_ids, of_text, row = [], [], 0
+        while row < len(column):
+            last = max(row + 1, int(np.searchsorted(edges, edges[row] + GROUP_TOKENS, "right")) - 1)
+            part = column.slice(row, last - row)
+            flat, at = np.asarray(part.flatten(), "<u4"), edges[row:last + 1] - edges[row]
+            of_ids += [hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:])]
+            of_text += [hashlib.sha256(value.as_buffer()).hexdigest() for value in joined(part, table())]
+            row = last
+        return [pa.array(np.diff(edges)), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
 
     columns = StructType().add("n_tokens", "long").add("ids_sha256", text).add("decoded_sha256", text)
     return map_texts(encoded, digests, columns, ["doc_id"], ["ids"]).select("row.doc_id", *columns.names)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from restlake.llm import words
 from restlake.llm.frames import quoted
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 #: From bytes and row offsets to word starts, word ends and first words of rows.
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -102,12 +102,11 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
         for batch in batches:
             for first, last, data, offsets, key in _blocks(batch.column(1)):
                 _, _, slots, lengths = _numbered(data, offsets, split, np.zeros(last - first, bool))
-                planes = np.ascontiguousarray(slots.astype("<u4").view(np.uint8).reshape(-1, 4).T)
                 rows = batch.column(0).slice(first, last - first)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([key], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
                     pa.array([lengths.tolist()], pa.list_(pa.int64())),
-                    pa.array([pa.compress(planes.tobytes(), "zstd", asbytes=True)], pa.binary())],
+                    pa.array([pack(slots)], pa.binary())],
                     names=["block", "rows", "lengths", "slots"])
 
     row = packed.schema["row"].dataType.simpleString()
@@ -115,18 +114,26 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
             packed.mapInArrow(sequences, f"block long, rows array<{row}>, lengths array<long>, slots binary"))
 
 
-def unpacked(slots: bytes, lengths: np.ndarray) -> np.ndarray:
-    """The word numbers of a block's texts, one after another."""
-    size = 4 * int(lengths.sum())
-    planes = np.frombuffer(pa.decompress(slots, size, "zstd", asbytes=True) if size else b"", np.uint8)
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, byte by byte in four planes, compressed."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * size, "zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
 def reassemble(values: DataFrame, sequences: DataFrame, build: Callable, columns: StructType) -> DataFrame:
-    """Bring per-word ``values`` (block, slot, ...) back to the texts.
+    """Bring per-word ``values`` (rows with a ``block``) back to the texts.
 
-    ``build(values, slots, lengths)`` gets the values as an Arrow table in slot
-    order and yields Arrow columns for consecutive rows.  Returns the ``row``
+    ``build(values, slots, lengths)`` gets all values of a block as an Arrow
+    table, the word numbers of its texts and the words per text; it yields
+    Arrow columns for consecutive texts.  Equal blocks share their values, so a
+    slot may come more than once with the same value.  Returns the ``row``
     struct and ``columns``.
     """
     row = sequences.schema["rows"].dataType.elementType
@@ -135,15 +142,11 @@ def reassemble(values: DataFrame, sequences: DataFrame, build: Callable, columns
         schema = schema.add(field)
 
     def together(found: pa.Table, texts: pa.Table) -> pa.Table:
-        # Equal blocks repeat the same values for a slot; one of each is enough.
-        slots = found.column("slot").to_numpy()
-        _, at = np.unique(slots, return_index=True)
-        found = found.take(at)
         batches = []
         for i in range(texts.num_rows):
             lengths = np.asarray(texts.column("lengths")[i].values, np.int64)
             rows, done = texts.column("rows")[i].values, 0
-            for made in build(found, unpacked(texts.column("slots")[i].as_py(), lengths), lengths):
+            for made in build(found, unpack(texts.column("slots")[i].as_py()), lengths):
                 batches.append(pa.RecordBatch.from_arrays([rows.slice(done, len(made[0])), *made], names=schema.names))
                 done += len(made[0])
         if not batches:
