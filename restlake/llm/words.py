@@ -29,7 +29,9 @@ _inverses = np.ones(1, np.uint64)
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the column and the n + 1 offsets of its rows; null is empty."""
-    column = (column.fill_null("") if column.null_count else column).cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
+    column = column.cast(pa.large_binary())
     _, ends, data = column.buffers()
     if ends is None or len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
