@@ -31,8 +31,6 @@ MEDIA_PARAMS = ["media_body", "media_mime_type"]
 # Size suffixes of media limits, as powers of 1,024.
 SIZE_SHIFTS = {"KB": 10, "MB": 20, "GB": 30, "TB": 40}
 
-MAX_DEPTH = 64
-
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -58,7 +56,7 @@ def method_nodes(docs: DataFrame) -> DataFrame:
     keys = ["path", "api", "version"]
     level = docs.select(*keys, F.lit("").alias("resource_path"), F.col("doc").alias("node"))
     found = []
-    for _ in range(MAX_DEPTH):
+    while True:
         found.append(level.select(
             *keys, "resource_path",
             F.explode(vget("node", "$.methods", "map<string,variant>")).alias("method_key", "m")))
@@ -73,8 +71,6 @@ def method_nodes(docs: DataFrame) -> DataFrame:
         level = _materialize(children)
         if level.isEmpty():
             break
-    else:
-        raise ValueError(f"resources nest deeper than {MAX_DEPTH} levels")
     return _union_all(found).drop("method_key")
 
 
@@ -269,7 +265,7 @@ def schema_nodes(docs: DataFrame) -> DataFrame:
                          F.lit("").alias("field_path"), F.lit(0).alias("depth"),
                          F.col("node"), F.array(F.col("schema")).alias("visited"))
     found = []
-    for _ in range(MAX_DEPTH):
+    while True:
         child_type = "array<struct<segment:string,child:variant>>"
         none = F.array().cast(child_type)
         extra = vget("node", "$.additionalProperties")
@@ -307,8 +303,6 @@ def schema_nodes(docs: DataFrame) -> DataFrame:
             *keys, "field_path", "depth", "node", "visited")
         if level.isEmpty():
             break
-    else:
-        raise ValueError(f"schemas nest deeper than {MAX_DEPTH} levels")
     return _union_all(found)
 
 

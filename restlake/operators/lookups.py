@@ -25,7 +25,7 @@ def parse_accept(accept: Column) -> Column:
         full = F.trim(parts[0])
         full = F.when(full == "*", F.lit("*/*")).otherwise(full)
         has_slash = F.instr(full, "/") > 0
-        q_params = F.filter(F.slice(parts, 2, 1_000_000),
+        q_params = F.filter(F.slice(parts, 2, F.size(parts)),
                             lambda p: F.trim(F.substring_index(p, "=", 1)) == "q")
         q_value = F.trim(F.substring_index(F.try_element_at(q_params, F.lit(-1)), "=", -1)).try_cast("double")
         q = F.when(q_value.isNull() | (q_value == 0) | (q_value > 1) | (q_value < 0), F.lit(1.0)) \

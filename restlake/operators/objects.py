@@ -10,6 +10,7 @@ ranges in order, which is where the object's bytes meet anyway to be hashed.
 from __future__ import annotations
 
 import hashlib
+import heapq
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -156,14 +157,16 @@ ASSEMBLY_SCHEMA = ("object_id string, request_no int, good boolean, received_aft
                    "sha256 string, content binary")
 
 
-def _prefix(ranges):
-    """Length of the covered prefix from byte 0 of (start, end) ranges."""
-    reach = 0
-    for s, e in sorted(ranges):
-        if s > reach:
-            break
-        reach = max(reach, e + 1)
-    return reach
+class _Prefix:
+    """Length of the prefix from byte 0 that the ranges added so far cover."""
+
+    def __init__(self):
+        self.length, self._apart = 0, []
+
+    def add(self, start: int, end: int) -> None:
+        heapq.heappush(self._apart, (start, end))
+        while self._apart and self._apart[0][0] <= self.length:
+            self.length = max(self.length, heapq.heappop(self._apart)[1] + 1)
 
 
 def assemble_object(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -174,22 +177,21 @@ def assemble_object(pdf: pd.DataFrame) -> pd.DataFrame:
     total = max(totals) if totals else None
     good = pdf[pdf["good"]]
     ranges = [(int(s), int(e)) for s, e in zip(good["start"], good["end"]) if e >= s]
-    rows, seen = [], []
+    rows, covered = [], _Prefix()
     for r in pdf.itertuples(index=False):
         if r.good and r.end >= r.start:
-            seen.append((int(r.start), int(r.end)))
-        rows.append((r.request_no, bool(r.good), _prefix(seen)))
-    received = _prefix(ranges)
-    merged = []
+            covered.add(int(r.start), int(r.end))
+        rows.append((r.request_no, bool(r.good), covered.length))
+    received = covered.length
+    merged, overlaps = [], False
     for s, e in sorted(ranges):
+        overlaps = overlaps or bool(merged) and s <= merged[-1][1]
         if merged and s <= merged[-1][1] + 1:
             merged[-1][1] = max(merged[-1][1], e)
         else:
             merged.append([s, e])
     gaps = (1 if merged and merged[0][0] > 0 else 0) + max(len(merged) - 1, 0)
-    ordered = sorted(ranges)
-    overlaps = any(b[0] <= max(a[1] for a in ordered[:i + 1]) for i, b in enumerate(ordered[1:]))
-    complete = (total is not None and received == total) or (total is None and len(ranges) > 0 and gaps == 0)
+    complete = (total is not None and received == total) or (total is None and len(good) > 0 and gaps == 0)
     digest, content = None, None
     if complete:
         buf = bytearray(received)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC calendar arithmetic and adaptive execution.
 RECOMMENDED_CONF = {
@@ -60,3 +60,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return "/".join(pieces)
+
+
+def published(frame: DataFrame, name: str) -> DataFrame:
+    """Write a small table to the shared folder and read it back.
+
+    Spark then knows its real size, so joins broadcast it by their own check.
+    """
+    path = work_path(frame.sparkSession, "published", name, unique=True)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -19,6 +19,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import socket
+import ssl
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -39,34 +41,41 @@ MEDIA_SCHEMA = ("object_id string, request_no int, ts timestamp, status int, hea
 RECEIPT_SCHEMA = ("object_id string, outcome string, status int, attempts int, response string, "
                   "error string")
 
+# Fetched pages that a task holds before it passes them on.
+PAGES_AT_ONCE = 100
 # Reasons of a 403 reply that mean "slow down".
 RATE_LIMIT_REASONS = ("userRateLimitExceeded", "rateLimitExceeded")
+# Where error bodies name their reason, the first found counts.
+REASON_PATHS = (("error", "status"), ("error", "errors", 0, "reason"),
+                (0, "error", "errors", "reason"), (0, "error", "errors", 0, "reason"))
 # Transport failures worth another try: time-outs, resets, refusals, lookups, TLS.
-TRANSIENT_ERRORS = (TimeoutError, ConnectionError, OSError)
+TRANSIENT_ERRORS = (TimeoutError, ConnectionError, socket.gaierror, ssl.SSLError)
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def should_retry(status: int | None, content: bytes | None) -> bool:
-    """The retry rule for one reply: 5xx, 429, and rate-limit 403s."""
-    if status is None:
-        return True
-    if status >= 500 or status == 429:
-        return True
-    if status != 403 or not content:
-        return False
+def _at(value, path: tuple):
+    """What ``path`` of keys and positions leads to in decoded JSON, else None."""
+    for step in path:
+        kind = list if isinstance(step, int) else dict
+        if not isinstance(value, kind) or (step not in value if kind is dict else step >= len(value)):
+            return None
+        value = value[step]
+    return value
+
+
+def worth_retrying(status: int | None, content: bytes | None) -> bool:
+    """Whether a later attempt may succeed: no reply, overload, server faults, rate limits."""
+    if status != 403:
+        return status is None or status == 429 or status >= 500
     try:
-        data = json.loads(content.decode("utf-8"))
-        if isinstance(data, dict):
-            reason = data["error"].get("status") or data["error"]["errors"][0]["reason"]
-        else:
-            errors = data[0]["error"]["errors"]
-            reason = errors["reason"] if isinstance(errors, dict) else errors[0]["reason"]
-    except (ValueError, KeyError, IndexError, TypeError, AttributeError):
+        body = json.loads(content or b"")
+    except ValueError:
         return False
-    return reason in RATE_LIMIT_REASONS
+    named = [reason for reason in (_at(body, path) for path in REASON_PATHS) if reason]
+    return named[:1] != [] and named[0] in RATE_LIMIT_REASONS
 
 
 def send_with_retries(transport, verb: str, uri: str, headers: dict, body: str | None, retries: int,
@@ -91,7 +100,7 @@ def send_with_retries(transport, verb: str, uri: str, headers: dict, body: str |
             transient = isinstance(exc, TRANSIENT_ERRORS)
         row["elapsed_ms"] = int((time.monotonic() - start) * 1000)
         attempts.append(row)
-        if row["transport_error"] is None and not should_retry(row["status"], row["content"]):
+        if row["transport_error"] is None and not worth_retrying(row["status"], row["content"]):
             break
         if row["transport_error"] is not None and not transient:
             break
@@ -191,6 +200,9 @@ def scan_collection(seeds: DataFrame, transport: Callable, request_token: str =
                         rows.append({"request_id": f"{seed.request_id}#{page_no}", **a, "seed_id": seed.request_id,
                                      "page_no": page_no, "request_token": token,
                                      "next_token": nxt if a is last else None})
+                    if len(rows) >= PAGES_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
                     if not nxt or nxt in used:
                         break
                     used.add(nxt)
@@ -203,14 +215,17 @@ def scan_collection(seeds: DataFrame, transport: Callable, request_token: str =
 
 
 def cursors(pages: DataFrame) -> DataFrame:
-    """Per seed: pages read, the token to resume from, and whether it is done."""
-    last = pages.where(F.col("next_token").isNotNull() | F.col("status").isNotNull()).groupBy("seed_id").agg(
-        F.max("page_no").cast("long").alias("pages_read"),
-        F.max_by(F.struct("next_token", "status"), F.struct("page_no", "attempt")).alias("l"))
-    ok = (F.col("l.status") >= 200) & (F.col("l.status") <= 299)
-    done = ok & (F.col("l.next_token").isNull() | (F.col("l.next_token") == ""))
-    return last.select(F.col("seed_id").alias("request_id"), "pages_read",
-                       F.col("l.next_token").alias("next_token"), F.coalesce(done, F.lit(False)).alias("done"))
+    """One row per seed: pages read, the token to resume from, and whether it is done.
+
+    A scan that ended on a failed page resumes with the token that asked for it.
+    """
+    read = F.coalesce(F.col("status").between(200, 299), F.lit(False))
+    last = pages.withColumn("read", read).groupBy("seed_id").agg(
+        F.coalesce(F.max(F.when(F.col("read"), F.col("page_no"))), F.lit(0)).cast("long").alias("pages_read"),
+        F.max_by(F.struct("next_token", "request_token", "read"), F.struct("page_no", "attempt")).alias("l"))
+    token = F.when(F.col("l.read"), F.col("l.next_token")).otherwise(F.col("l.request_token"))
+    done = F.col("l.read") & (F.coalesce(F.col("l.next_token"), F.lit("")) == "")
+    return last.select(F.col("seed_id").alias("request_id"), "pages_read", token.alias("next_token"), done.alias("done"))
 
 
 def multipart_batch(batch_id: str, rows: pd.DataFrame, boundary: str) -> bytes:

@@ -36,7 +36,7 @@ def spark():
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="restlake-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="restlake-ckpt-"))
     yield session
     session.stop()
 

@@ -173,8 +173,8 @@ def test_resumable_upload_recovers_from_the_session_offset(spark):
         assert got.attempts == 1 + 3 + 1 + 1
 
 
-def test_should_retry_rule():
-    assert http.should_retry(500, b"") and http.should_retry(429, b"")
-    assert not http.should_retry(403, b"") and not http.should_retry(404, b"{}")
+def test_worth_retrying_rule():
+    assert http.worth_retrying(500, b"") and http.worth_retrying(429, b"")
+    assert not http.worth_retrying(403, b"") and not http.worth_retrying(404, b"{}")
     body = json.dumps([{"error": {"errors": {"reason": "userRateLimitExceeded"}}}]).encode()
-    assert http.should_retry(403, body)
+    assert http.worth_retrying(403, body)
