@@ -18,6 +18,17 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+#: Most bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 16 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Cut this session's Arrow batches by size too: thousands of long texts are too many."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(spark.conf.get(setting).lower().removesuffix("b") or 0) <= BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder that all executors share and read it back.
 
@@ -41,14 +52,19 @@ def map_texts(docs: DataFrame, find: Callable[..., Sequence[pa.Array]], columns:
     Returns the ``keep`` columns packed in one struct ``row``, so that they
     cannot clash with the new ``columns``.
     """
-    packed = docs.select(F.struct(*quoted(keep)).alias("row"), *[c.alias(f"in{i}") for i, c in enumerate(quoted(inputs))])
+    bounded_batches(docs.sparkSession)
+    # Inputs that are kept anyway travel once.
+    apart = [name for name in inputs if name not in keep]
+    packed = docs.select(F.struct(*quoted(keep)).alias("row"), *[c.alias(f"in{i}") for i, c in enumerate(quoted(apart))])
+    places = [(True, list(keep).index(name)) if name in keep else (False, 1 + apart.index(name)) for name in inputs]
     schema = StructType([StructField("row", packed.schema["row"].dataType), *columns.fields])
     names = schema.names
 
     def run(batches):
         for batch in batches:
-            made = find(*batch.columns[1:])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=names)
+            rows = batch.column(0)
+            made = find(*[rows.field(at) if kept else batch.column(at) for kept, at in places])
+            yield pa.RecordBatch.from_arrays([rows, *made], names=names)
 
     return packed.mapInArrow(run, schema)
 

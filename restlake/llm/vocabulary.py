@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restlake.llm import words
-from restlake.llm.frames import quoted
+from restlake.llm.frames import bounded_batches, quoted
 
 BLOCK_BYTES = 16 << 20
 
@@ -83,6 +83,7 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
     batches, and the key of a block is a digest of its texts, so equal blocks
     share their words and a rerun task makes the same rows.
     """
+    bounded_batches(docs.sparkSession)
     packed = docs.select(F.struct(*quoted(keep)).alias("row"), *[c.alias("text") for c in quoted([text])],
                          (F.lit(True) if counted is None else counted).alias("counted"))
 
