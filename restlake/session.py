@@ -7,6 +7,7 @@ machine-local folder: a caller (or a test) must set that option.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,26 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(pieces)
 
 
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a job over ``data_dir`` leaves its output in the shared folder.
+
+    Each data folder has its own outputs, so a run over other data never
+    replaces them; a rerun over the same folder does.
+    """
+    source = data_dir.rstrip("/")
+    key = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return work_path(spark, "output", f"{source.rsplit('/', 1)[-1]}-{key}", *parts)
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``frame`` and read it back."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def published(frame: DataFrame, name: str) -> DataFrame:
     """Write a small table to the shared folder and read it back.
 
     Spark then knows its real size, so joins broadcast it by their own check.
     """
-    path = work_path(frame.sparkSession, "published", name, unique=True)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written(frame, work_path(frame.sparkSession, "published", name, unique=True))
