@@ -2,9 +2,9 @@
 
 Uploads are screened with expressions against the method catalog and cut
 into byte ranges with ``explode(sequence(...))`` and binary ``substring``.
-Downloads are reassembled per object: the header parsing, deduplication
-and grouping are Spark's; one small pandas function per object paints the
-ranges in order, which is where the object's bytes meet anyway to be hashed.
+Downloads are measured from their byte ranges alone with window functions.
+Only the replies of complete objects are then grouped with their bytes, where
+a small pandas function paints them in order and hashes the result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import hashlib
 import heapq
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restlake.functions.http import header
@@ -152,73 +152,74 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-ASSEMBLY_SCHEMA = ("object_id string, request_no int, good boolean, received_after bigint, "
-                   "total bigint, received bigint, gaps int, overlaps boolean, complete boolean, "
-                   "sha256 string, content binary")
+def measure_downloads(parsed: DataFrame) -> DataFrame:
+    """Per object: total, received, gaps, overlaps, complete.
 
+    The covered ranges are read in order of their start, each beside the
+    greatest end before it.  A range that starts past that end leaves a gap, one
+    that starts at or before it overlaps, and the first gap ends what was
+    received from byte 0.
+    """
+    before = Window.partitionBy("object_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = F.col("good") & (F.col("end") >= F.col("start"))
+    reached = F.coalesce(F.max("end").over(before) + 1, F.lit(0))
+    ranges = parsed.where(spans).select("object_id", "start", "end").withColumn("reached", reached)
+    gap = F.col("start") > F.col("reached")
+    covered = ranges.groupBy("object_id").agg(
+        F.coalesce(F.min(F.when(gap, F.col("reached"))), F.max("end") + 1).alias("received"),
+        F.count_if(gap).cast("int").alias("gaps"),
+        F.bool_or(F.col("start") < F.col("reached")).alias("overlaps"))
+    objects = parsed.groupBy("object_id").agg(F.max("total").alias("total"), F.bool_or("good").alias("answered"))
+    complete = F.when(F.col("total").isNotNull(), F.col("received") == F.col("total")) \
+        .otherwise(F.col("answered") & (F.col("gaps") == 0))
+    return objects.join(covered, "object_id", "left").select(
+        "object_id", "total", F.coalesce("received", F.lit(0)).cast("bigint").alias("received"),
+        F.coalesce("gaps", F.lit(0)).alias("gaps"), F.coalesce("overlaps", F.lit(False)).alias("overlaps"),
+        "answered").withColumn("complete", complete).drop("answered")
+
+
+def paint_object(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The bytes of one complete object, later replies over earlier ones."""
+    content = bytearray(int(pdf["received"].iloc[0]))
+    for reply in pdf.sort_values("request_no").itertuples(index=False):
+        start, stop = int(reply.start), min(int(reply.end) + 1, len(content))
+        data = reply.data[: max(stop - start, 0)]
+        content[start:start + len(data)] = data
+    return pd.DataFrame({"object_id": [pdf["object_id"].iloc[0]], "sha256": [hashlib.sha256(content).hexdigest()],
+                         "content": [bytes(content)]})
+
+
+def assemble_downloads(parsed: DataFrame, measured: DataFrame) -> DataFrame:
+    """Bytes and digest of every complete object.
+
+    Only the replies of complete objects are brought together; an object has to
+    fit in one binary value, as it is stored in one.
+    """
+    whole = measured.where("complete").select("object_id", "received")
+    good = parsed.where("good").select("object_id", "request_no", "start", "end", "data")
+    return good.join(whole, "object_id").groupBy("object_id").applyInPandas(
+        paint_object, "object_id string, sha256 string, content binary")
 
-class _Prefix:
-    """Length of the prefix from byte 0 that the ranges added so far cover."""
 
-    def __init__(self):
-        self.length, self._apart = 0, []
+def track_object(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Length of the prefix from byte 0 that is covered after each reply."""
+    pdf = pdf.sort_values("request_no")
+    received, apart, lengths = 0, [], []
+    for reply in pdf.itertuples(index=False):
+        if reply.good and reply.end >= reply.start:
+            heapq.heappush(apart, (int(reply.start), int(reply.end)))
+        while apart and apart[0][0] <= received:
+            received = max(received, heapq.heappop(apart)[1] + 1)
+        lengths.append(received)
+    return pdf[["object_id", "request_no", "good", "total"]].assign(received=lengths)
 
-    def add(self, start: int, end: int) -> None:
-        heapq.heappush(self._apart, (start, end))
-        while self._apart and self._apart[0][0] <= self.length:
-            self.length = max(self.length, heapq.heappop(self._apart)[1] + 1)
 
+def download_progress(parsed: DataFrame) -> DataFrame:
+    """Per reply: bytes received from the start so far, and the object's total.
 
-def assemble_object(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Progress after each reply, and the object's defects and bytes."""
-    pdf = pdf.sort_values("request_no")
-    object_id = pdf["object_id"].iloc[0]
-    totals = [int(t) for t in pdf["total"] if pd.notna(t)]
-    total = max(totals) if totals else None
-    good = pdf[pdf["good"]]
-    ranges = [(int(s), int(e)) for s, e in zip(good["start"], good["end"]) if e >= s]
-    rows, covered = [], _Prefix()
-    for r in pdf.itertuples(index=False):
-        if r.good and r.end >= r.start:
-            covered.add(int(r.start), int(r.end))
-        rows.append((r.request_no, bool(r.good), covered.length))
-    received = covered.length
-    merged, overlaps = [], False
-    for s, e in sorted(ranges):
-        overlaps = overlaps or bool(merged) and s <= merged[-1][1]
-        if merged and s <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], e)
-        else:
-            merged.append([s, e])
-    gaps = (1 if merged and merged[0][0] > 0 else 0) + max(len(merged) - 1, 0)
-    complete = (total is not None and received == total) or (total is None and len(good) > 0 and gaps == 0)
-    digest, content = None, None
-    if complete:
-        buf = bytearray(received)
-        for r in good.itertuples(index=False):
-            if r.end < r.start:
-                continue
-            data = bytes(r.data)[: int(r.end) - int(r.start) + 1]
-            lo = int(r.start)
-            hi = min(lo + len(data), received)
-            if lo < hi:
-                buf[lo:hi] = data[: hi - lo]
-        content = bytes(buf)
-        digest = hashlib.sha256(content).hexdigest()
-    out = pd.DataFrame(rows, columns=["request_no", "good", "received_after"])
-    out.insert(0, "object_id", object_id)
-    out["total"], out["received"], out["gaps"] = total, received, gaps
-    out["overlaps"], out["complete"], out["sha256"] = overlaps, complete, digest
-    out["content"] = [content] + [None] * (len(out) - 1)
-    return out
-
-
-def assemble_downloads(replies: DataFrame) -> DataFrame:
-    """Per object and reply: progress; per object: total, gaps, overlaps, bytes.
-
-    Ranges paint in request order, so a byte covered twice keeps the later
-    reply's value.  The first row of each object carries its bytes when the
-    object is complete.
+    Only the ranges of an object meet in one group, never its bytes.
     """
-    parsed = parse_replies(replies)
-    return parsed.groupBy("object_id").applyInPandas(assemble_object, ASSEMBLY_SCHEMA)
+    ranges = parsed.select("object_id", "request_no", "good", "start", "end", "total")
+    tracked = ranges.groupBy("object_id").applyInPandas(
+        track_object, "object_id string, request_no int, good boolean, total bigint, received bigint")
+    return tracked.withColumn("total", F.max("total").over(Window.partitionBy("object_id")))

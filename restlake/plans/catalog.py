@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +91,11 @@ def catalog_summary(file_rows: DataFrame, current: DataFrame, methods_df: DataFr
 
 
 def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write api_docs, methods, params, schema_fields and quarantine tables.
+    """Write api_docs, methods, params, paging, schema_fields and quarantine tables.
 
-    Each table is replaced as a whole, so a rerun leaves one consistent
-    catalog.  Returns the path of each written table.
+    Every load writes a folder of its own below ``out_dir`` and is listed in the
+    ``loads`` table only once all its tables are there, so a reader that takes the
+    latest listed load never sees a mix of two.  Returns the path of each table.
     """
     file_rows = files(spark, data_dir).checkpoint(eager=True)
     current = cat.current_docs(file_rows)
@@ -108,18 +111,26 @@ def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
         "quarantine": file_rows.where(F.col("error").isNotNull()).select(
             "path", "fetched_at", F.col("error").alias("reason")),
     }
-    written = {}
+    root, load = out_dir.rstrip("/"), uuid.uuid4().hex
+    paths = {name: f"{root}/{load}/{name}" for name in tables}
     for name, df in tables.items():
-        target = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        written[name] = target
-    return written
+        df.write.parquet(paths[name])
+    spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("loaded_at")) \
+        .write.mode("append").parquet(f"{root}/loads")
+    return paths
+
+
+def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A catalog table of the latest complete load below ``out_dir``."""
+    root = out_dir.rstrip("/")
+    load = spark.read.parquet(f"{root}/loads").agg(F.max_by("load", "loaded_at")).first()[0]
+    return spark.read.parquet(f"{root}/{load}/{name}")
 
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalog below the shared folder and return its api_docs table."""
-    written = publish_catalog(spark, data_dir, work_path(spark, "catalog"))
-    return spark.read.parquet(written["api_docs"])
+    paths = publish_catalog(spark, data_dir, work_path(spark, "published_catalog"))
+    return spark.read.parquet(paths["api_docs"])
 
 
 def method_usage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restlake.operators import lookups as lk
-from restlake.session import work_path
+from restlake.session import written
 from restlake.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def response_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     served = _served(spark, data_dir).checkpoint(eager=True)
     misses = served.where("not hit").join(read_table(spark, data_dir, "lookups"), "lookup_id") \
         .select("url").distinct()
-    misses.write.mode("overwrite").parquet(work_path(spark, "cache", "refetch"))
+    written(misses, "cache", "refetch")
     return served
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from restlake.operators import objects
 from restlake.plans import catalog
-from restlake.session import work_path
+from restlake.session import written
 from restlake.sources.tables import read_table
 
 
@@ -37,8 +37,8 @@ def media_upload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = upload_plan(spark, data_dir).select("object_id", "admitted", "reason", "mode", "n_chunks") \
         .checkpoint(eager=True)
-    plan.where("admitted").write.mode("overwrite").parquet(work_path(spark, "uploads", "plan"))
-    plan.where("not admitted").write.mode("overwrite").parquet(work_path(spark, "uploads", "rejected"))
+    written(plan.where("admitted"), "uploads", "plan")
+    written(plan.where("not admitted"), "uploads", "rejected")
     return plan
 
 
@@ -56,8 +56,8 @@ def upload_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("admitted")).alias("rejected"))
 
 
-def _assembled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return objects.assemble_downloads(read_table(spark, data_dir, "media_replies"))
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return objects.parse_replies(read_table(spark, data_dir, "media_replies"))
 
 
 def media_download_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,26 +66,18 @@ def media_download_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     Complete objects are written with their bytes, and a defect report of
     the others, below the shared folder.
     """
-    assembled = _assembled(spark, data_dir).checkpoint(eager=True)
-    summary = assembled.groupBy("object_id").agg(
-        F.first("total").alias("total"), F.first("received").cast("bigint").alias("received"),
-        F.first("gaps").alias("gaps"), F.first("overlaps").alias("overlaps"),
-        F.first("complete").alias("complete"), F.first("sha256").alias("sha256"))
-    assembled.where(F.col("content").isNotNull()).select("object_id", "sha256", "content") \
-        .write.mode("overwrite").parquet(work_path(spark, "downloads", "objects"))
-    summary.where("not complete").write.mode("overwrite").parquet(
-        work_path(spark, "downloads", "defects"))
-    return summary
+    replies = _replies(spark, data_dir)
+    measured = objects.measure_downloads(replies).checkpoint(eager=True)
+    stored = written(objects.assemble_downloads(replies, measured), "downloads", "objects")
+    written(measured.where("not complete"), "downloads", "defects")
+    return measured.join(stored.select("object_id", "sha256"), "object_id", "left")
 
 
 def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes received from the start, and the fraction done, after each reply."""
-    assembled = _assembled(spark, data_dir)
-    fraction = F.when(F.col("total").isNull() | (F.col("total") == 0), F.lit(0.0)) \
-        .otherwise(F.col("received_after") / F.col("total"))
-    return assembled.select("object_id", "request_no", "good",
-                            F.col("received_after").cast("bigint").alias("received"),
-                            fraction.cast("double").alias("fraction"))
+    fraction = F.when(F.col("total") > 0, F.col("received") / F.col("total")).otherwise(F.lit(0.0))
+    return objects.download_progress(_replies(spark, data_dir)).select(
+        "object_id", "request_no", "good", "received", fraction.cast("double").alias("fraction"))
 
 
 READ_OBJECTS_SQL = """

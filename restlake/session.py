@@ -7,8 +7,8 @@ machine-local folder: a caller (or a test) must set that option.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,26 +63,15 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(pieces)
 
 
-def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Where a job over ``data_dir`` leaves its output in the shared folder.
+def written(frame: DataFrame, *parts: str) -> DataFrame:
+    """Write ``frame`` to a new folder of the shared folder and read it back.
 
-    Each data folder has its own outputs, so a run over other data never
-    replaces them; a rerun over the same folder does.
+    The folder lies below ``parts`` and is named for the time of the run, so the
+    newest one with a ``_SUCCESS`` file holds the latest result, and no run
+    replaces what another still reads.  Spark knows the real size of what it
+    reads back, so joins to a small table broadcast it by their own check.
     """
-    source = data_dir.rstrip("/")
-    key = hashlib.sha256(source.encode()).hexdigest()[:12]
-    return work_path(spark, "output", f"{source.rsplit('/', 1)[-1]}-{key}", *parts)
-
-
-def written(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by ``frame`` and read it back."""
-    frame.write.mode("overwrite").parquet(path)
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{work_path(frame.sparkSession, *parts)}/{started}-{uuid.uuid4().hex[:8]}"
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def published(frame: DataFrame, name: str) -> DataFrame:
-    """Write a small table to the shared folder and read it back.
-
-    Spark then knows its real size, so joins broadcast it by their own check.
-    """
-    return written(frame, work_path(frame.sparkSession, "published", name, unique=True))

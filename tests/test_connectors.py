@@ -113,7 +113,8 @@ def test_download_then_assemble(spark):
                                       ("o2", "https://files.example/o2", None)],
                                      "object_id string, uri string, size long")
     replies = http.download_objects(manifest, make_transport(), chunk_bytes=3000)
-    done = {r.object_id: r for r in objects.assemble_downloads(replies).where("content is not null").collect()}
+    parsed = objects.parse_replies(replies)
+    done = {r.object_id: r for r in objects.assemble_downloads(parsed, objects.measure_downloads(parsed)).collect()}
     want = hashlib.sha256(bytes(range(256)) * 40).hexdigest()
     assert done["o1"].sha256 == want and done["o2"].sha256 == want
 
