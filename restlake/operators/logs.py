@@ -182,14 +182,12 @@ def distinct_uris_daily(exchanges: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct URIs and exact attempts per day and method.
 
     HyperLogLog++ sketches with relative standard deviation ``rsd`` keep the
-    estimate well inside five percent; duplicates of a line do not change a
-    distinct count, so the URI estimate needs no deduplication shuffle.
+    estimate well inside five percent.  Repeated lines go first, so that both
+    figures come from one aggregation and a task sends one sketch per group.
     """
-    by_line = exchanges.groupBy(F.to_date("ts").alias("day"), "api", "method_id")
-    return by_line.agg(
-        F.approx_count_distinct("uri", rsd).alias("uris"),
-        F.countDistinct("exchange_id").alias("attempts"),
-    )
+    lines = exchanges.select("exchange_id", "ts", "api", "method_id", "uri").dropDuplicates(["exchange_id"])
+    return lines.groupBy(F.to_date("ts").alias("day"), "api", "method_id").agg(
+        F.approx_count_distinct("uri", rsd).alias("uris"), F.count("*").alias("attempts"))
 
 
 def slowest_requests(exchanges: DataFrame, k: int = 100) -> DataFrame:

@@ -175,3 +175,12 @@ def test_read_catalog_verdicts(spark, sf_dir):
     current = [r for r in rows.values() if r.current]
     assert len(current) == len({(r.api, r.version) for r in rows.values() if r.error is None})
     assert re.match(r"catalog/2026-02-15/", next(r.path for r in current if r.api == "mailroom" and r.version == "v2"))
+
+
+def test_each_catalog_load_is_published_as_a_whole(spark, small_dir, tmp_path):
+    from restlake.plans import catalog as jobs
+    first = jobs.publish_catalog(spark, small_dir, str(tmp_path))
+    second = jobs.publish_catalog(spark, small_dir, str(tmp_path))
+    assert set(first.values()).isdisjoint(second.values())
+    for name, path in second.items():
+        assert jobs.published_table(spark, str(tmp_path), name).inputFiles() == spark.read.parquet(path).inputFiles()
