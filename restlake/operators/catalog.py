@@ -118,6 +118,15 @@ def list_methods(docs: DataFrame) -> DataFrame:
         "supports_download", "upload", "accept", "max_bytes")
 
 
+def upload_urls(docs: DataFrame) -> DataFrame:
+    """The address template that each method accepting media takes its uploads at."""
+    roots = docs.select("path", vget("doc", "$.rootUrl", "string").alias("root"),
+                        vget("doc", "$.servicePath", "string").alias("service"))
+    uploads = describe_methods(method_nodes(docs)).where("upload").join(roots, "path")
+    return uploads.select("api", "version", "method_id", "verb",
+                          F.concat("root", F.lit("upload/"), "service", "method_path").alias("upload_url"))
+
+
 def _param_fields(p: Column) -> list[Column]:
     return [
         vget(p, "$.type", "string").alias("type"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from restlake.operators.logs import dedup_exchanges
+from restlake.functions.http import header
 
 # Representations a server can offer, in order of preference on ties (later wins).
 OFFERS = ["application/json", "application/xml", "text/csv", "text/plain", "image/png",
@@ -73,44 +73,87 @@ def negotiate(lookups: DataFrame, offers: list[str] | None = None) -> DataFrame:
 
 
 def stored_responses(exchanges: DataFrame) -> DataFrame:
-    """Successful GET responses with content: url, ts, exchange_id."""
-    ok = exchanges.where((F.col("verb") == "GET") & (F.col("status") == 200) & F.col("content").isNotNull())
-    return dedup_exchanges(ok.select("exchange_id", "uri", "ts")).select(
-        F.col("uri").alias("url"), "ts", "exchange_id")
+    """Successful GET responses with content: url, ts, exchange_id, etag.
+
+    Lines logged twice stay: they cannot change which response is the latest.
+    """
+    return exchanges.where((F.col("verb") == "GET") & (F.col("status") == 200) & F.col("content").isNotNull()) \
+        .select(F.col("uri").alias("url"), "ts", "exchange_id", header("response_headers", "etag").alias("etag"))
+
+
+def renewals(exchanges: DataFrame) -> DataFrame:
+    """GET replies saying that the stored response still holds (304), shaped like ``stored_responses``."""
+    return exchanges.where((F.col("verb") == "GET") & (F.col("status") == 304)) \
+        .select(F.col("uri").alias("url"), "ts", "exchange_id", header("response_headers", "etag").alias("etag"))
+
+
+def latest_before(lookups: DataFrame, events: DataFrame, kinds: list[str]) -> DataFrame:
+    """Add to each lookup the latest event of its URL at or before ``asked_at``, one column per kind.
+
+    ``events`` has url, ts and a struct column per kind (null where the event is
+    of another kind), whose fields start with what orders them.  The search is
+    split by (url, hour): one window finds the latest event of the same hour,
+    another carries the latest of earlier hours over hourly summaries.  So no
+    window holds more of a URL than an hour of events, or a row per hour.
+    """
+    asked = lookups.select("lookup_id", "url", F.col("asked_at").alias("ts"), F.lit(True).alias("asked"))
+    both = events.select("url", "ts", *kinds, F.lit(False).alias("asked")) \
+        .unionByName(asked, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "ts"))
+    in_hour = Window.partitionBy("url", "hour").orderBy("ts", "asked") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("url").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = both.groupBy("url", "hour").agg(*[F.max(k).alias(k) for k in kinds]) \
+        .select("url", "hour", *[F.max(k).over(earlier).alias(f"earlier_{k}") for k in kinds])
+    return both.withColumns({k: F.max(k).over(in_hour) for k in kinds}).where("asked") \
+        .join(hours, ["url", "hour"], "left") \
+        .select("lookup_id", "url", F.col("ts").alias("asked_at"),
+                *[F.greatest(k, f"earlier_{k}").alias(k) for k in kinds])
+
+
+def _fresh(since: Column, ttl_seconds: int) -> Column:
+    return F.coalesce(F.unix_micros("asked_at") < F.unix_micros(since) + F.lit(ttl_seconds * 1_000_000), F.lit(False))
 
 
 def lookup_fresh(lookups: DataFrame, stored: DataFrame, ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
     """Serve each lookup from the latest stored response at or before it.
 
-    Only a response younger than ``ttl_seconds`` can serve, so the as-of
-    join looks back a bounded time.  It is split by (url, hour): a window
-    inside each hour finds the latest response earlier in the same hour, and
-    an equi-join of each lookup's preceding hours against per-(url, hour)
-    summaries finds the latest one from earlier hours.  No window spans more
-    than one hour of one URL, and the fan-out per lookup is fixed.
+    A response of ``ttl_seconds`` or older is a miss.
     """
-    hours_back = -(-ttl_seconds // 3600)
-    events = stored.select("url", F.col("ts").alias("t"), F.lit(0).alias("kind"),
-                           F.lit(None).cast("bigint").alias("lookup_id"), "exchange_id") \
-        .unionByName(lookups.select("url", F.col("asked_at").alias("t"), F.lit(1).alias("kind"),
-                                    "lookup_id", F.lit(None).cast("bigint").alias("exchange_id"))) \
-        .withColumn("hour", F.date_trunc("hour", "t"))
-    resp = F.when(F.col("kind") == 0, F.struct(F.col("t").alias("ts"), F.col("exchange_id").alias("x")))
-    in_hour = Window.partitionBy("url", "hour").orderBy("t", "kind", "exchange_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    asked = events.withColumn("same", F.max(resp).over(in_hour)).where(F.col("kind") == 1) \
-        .select("lookup_id", "url", "hour", "t", "same")
-    per_hour = stored.groupBy("url", F.date_trunc("hour", "ts").alias("h")).agg(
-        F.max(F.struct(F.col("ts").alias("ts"), F.col("exchange_id").alias("x"))).alias("last"))
-    back = asked.select("lookup_id", "url", F.explode(F.sequence(F.lit(1), F.lit(hours_back))).alias("k"),
-                        "hour").select("lookup_id", "url",
-                                       (F.col("hour") - F.make_dt_interval(hours=F.col("k"))).alias("h"))
-    earlier = back.join(per_hour, ["url", "h"]).groupBy("lookup_id").agg(F.max("last").alias("earlier"))
-    joined = asked.join(earlier, "lookup_id", "left")
-    best = F.greatest(F.col("same"), F.col("earlier"))
-    age = F.floor((F.unix_micros("t") - F.unix_micros(best["ts"])) / F.lit(1_000_000)).cast("bigint")
-    hit = F.coalesce(F.unix_micros("t") < F.unix_micros(best["ts"]) + F.lit(ttl_seconds * 1_000_000),
-                     F.lit(False))
-    return joined.select("lookup_id", hit.alias("hit"),
-                         F.when(hit, best["x"]).alias("exchange_id"),
-                         F.when(hit, age).alias("age_s"))
+    found = latest_before(lookups, stored.withColumn("stored", F.struct("ts", "exchange_id")), ["stored"])
+    hit = _fresh(F.col("stored.ts"), ttl_seconds)
+    age = F.floor((F.unix_micros("asked_at") - F.unix_micros("stored.ts")) / F.lit(1_000_000)).cast("bigint")
+    return found.select("lookup_id", hit.alias("hit"), F.when(hit, F.col("stored.exchange_id")).alias("exchange_id"),
+                        F.when(hit, age).alias("age_s"))
+
+
+def revalidate(lookups: DataFrame, stored: DataFrame, renewed: DataFrame,
+               ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
+    """How a cache that keeps old responses answers each lookup.
+
+    ``fresh``: from the latest stored response, which arrived or was renewed
+    less than ``ttl_seconds`` before; ``revalidate``: ask whether the entity tag
+    it holds is still current; ``fetch``: read the resource anew.  A renewal
+    counts when it is not older than the stored response.
+    """
+    tagged = F.when(F.col("etag").isNotNull(), F.struct("ts", "exchange_id", "etag"))
+    events = stored.select("url", "ts", F.struct("ts", "exchange_id", "etag").alias("stored")).unionByName(
+        renewed.select("url", "ts", F.struct("ts", "exchange_id").alias("renewal"), tagged.alias("retagged")),
+        allowMissingColumns=True)
+    found = latest_before(lookups, events, ["stored", "renewal", "retagged"])
+    since = F.col("stored.ts")
+    renewed_at = F.when(F.col("renewal.ts") >= since, F.col("renewal.ts")).otherwise(since)
+    newest_tag = F.greatest(F.when(F.col("stored.etag").isNotNull(), F.col("stored")),
+                            F.when(F.col("retagged.ts") >= since, F.col("retagged")))
+    judged = found.select("lookup_id", "url", "asked_at", F.col("stored.exchange_id").alias("exchange_id"),
+                          renewed_at.alias("renewed_at"), newest_tag["etag"].alias("etag"))
+    action = F.when(_fresh(F.col("renewed_at"), ttl_seconds), "fresh") \
+        .when(F.col("etag").isNotNull(), "revalidate").otherwise("fetch")
+    return judged.withColumn("action", action)
+
+
+def refresh_requests(judged: DataFrame) -> DataFrame:
+    """One GET request per URL and action that ``revalidate`` asks for, conditional where a tag is known."""
+    wanted = judged.where("action <> 'fresh'").groupBy("url", "action").agg(F.max_by("etag", "renewed_at").alias("etag"))
+    return wanted.select("action", F.lit("GET").alias("verb"), F.col("url").alias("uri"),
+                         F.when(F.col("action") == "revalidate", F.create_map(F.lit("If-None-Match"), "etag"))
+                         .otherwise(F.create_map().cast("map<string,string>")).alias("headers"))

@@ -40,6 +40,11 @@ def list_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.list_methods(docs(spark, data_dir))
 
 
+def list_upload_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each method that accepts media takes its uploads."""
+    return cat.upload_urls(docs(spark, data_dir))
+
+
 def detect_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Methods that return paged collections and their token names."""
     return cat.detect_paging(docs(spark, data_dir)).drop("path")
@@ -90,6 +95,13 @@ def catalog_summary(file_rows: DataFrame, current: DataFrame, methods_df: DataFr
         F.coalesce("n_methods", F.lit(0)).alias("n_methods"))
 
 
+def catalog_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``catalog_summary`` of the stored descriptions."""
+    file_rows = files(spark, data_dir).checkpoint(eager=True)
+    current = cat.current_docs(file_rows)
+    return catalog_summary(file_rows, current, cat.describe_methods(cat.method_nodes(current)))
+
+
 def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write api_docs, methods, params, paging, schema_fields and quarantine tables.
 

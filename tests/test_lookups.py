@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from conftest import assert_same_rows
+from pyspark.sql import functions as F
+
 from restlake.operators import lookups as lk
 from restlake.plans import lookups
 
@@ -75,3 +78,22 @@ def test_cache_matches_brute_force(spark, sf_dir):
             if age < 86400:
                 want = (True, x, int(age // 1))
         assert got[lk_row.lookup_id] == want, lk_row.lookup_id
+
+
+def test_revalidation_matches_sql(spark, sf_dir):
+    assert_same_rows(lookups.cache_revalidation(spark, sf_dir), lookups.CACHE_REVALIDATION_SQL, sf_dir, ["lookups", "exchanges"])
+
+
+def test_renewals_keep_a_response_fresh(spark):
+    # Replies and lookups are made up; times are hours.
+    replies = [(1, "u", 0, 200, "a"), (2, "u", 20, 304, None), (3, "u", 60, 304, "b"), (4, "v", 0, 200, None), (5, "w", 5, 304, "x"), (6, "w", 9, 200, None)]
+    events = spark.createDataFrame(replies, "exchange_id long, url string, hour int, status int, etag string") \
+        .withColumn("ts", F.timestamp_seconds(F.col("hour") * 3600))
+    asked = [(1, "u", 43), (2, "u", 44), (3, "u", 83), (4, "u", 84), (5, "v", 30), (6, "w", 8), (7, "w", 40), (8, "none", 1)]
+    table = spark.createDataFrame(asked, "lookup_id long, url string, hour int").withColumn("asked_at", F.timestamp_seconds(F.col("hour") * 3600))
+    judged = lk.revalidate(table, events.where("status = 200"), events.where("status = 304")).cache()
+    assert {r.lookup_id: (r.action, r.exchange_id, r.etag) for r in judged.collect()} == {
+        1: ("fresh", 1, "a"), 2: ("revalidate", 1, "a"), 3: ("fresh", 1, "b"), 4: ("revalidate", 1, "b"),
+        5: ("fetch", 4, None), 6: ("fetch", None, None), 7: ("fetch", 6, None), 8: ("fetch", None, None)}
+    requests = {(r.uri, r.action): r.headers for r in lk.refresh_requests(judged).collect()}
+    assert requests == {("u", "revalidate"): {"If-None-Match": "b"}, ("v", "fetch"): {}, ("w", "fetch"): {}, ("none", "fetch"): {}}
