@@ -19,7 +19,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 #: Most bytes of rows that Spark hands to Python at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bounded_batches(spark: SparkSession) -> None:
@@ -29,6 +29,12 @@ def bounded_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give back what this Python process has freed: it stays for later tasks of other jobs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder that all executors share and read it back.
 
@@ -65,6 +71,7 @@ def map_texts(docs: DataFrame, find: Callable[..., Sequence[pa.Array]], columns:
             rows = batch.column(0)
             made = find(*[rows.field(at) if kept else batch.column(at) for kept, at in places])
             yield pa.RecordBatch.from_arrays([rows, *made], names=names)
+        release_memory()
 
     return packed.mapInArrow(run, schema)
 

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restlake.llm import words
-from restlake.llm.frames import bounded_batches, quoted
+from restlake.llm.frames import bounded_batches, quoted, release_memory
 
 BLOCK_BYTES = 16 << 20
+#: Words of a block are looked up for about this many bytes at once.
+PART_BYTES = 2 << 20
 
 #: From bytes and row offsets to word starts, word ends and first words of rows.
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -37,7 +39,7 @@ def _numbered(data: np.ndarray, offsets: np.ndarray, split: Splitter, counted: n
     numbers, per_row, weights = [], [], []
     row = 0
     while row < len(offsets) - 1:
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + words.PIECE_BYTES, "right")) - 1)
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PART_BYTES, "right")) - 1)
         part = data[offsets[row]:offsets[last]]
         starts, ends, first = split(part, offsets[row:last + 1] - offsets[row])
         codes, keys = pd.factorize(words.hashes(part, starts, ends))
@@ -63,6 +65,24 @@ def _numbered(data: np.ndarray, offsets: np.ndarray, split: Splitter, counted: n
     return [spelled[i] for i in order], chosen[order], rank[flat], np.concatenate([np.zeros(0, np.int64), *per_row])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of small batches in batches of about a block."""
+    waiting: list[pa.RecordBatch] = []
+
+    def joined() -> pa.RecordBatch:
+        batch = pa.concat_batches(waiting)
+        waiting.clear()
+        return batch
+
+    for batch in batches:
+        if waiting and sum(b.nbytes for b in waiting) + batch.nbytes > BLOCK_BYTES:
+            yield joined()
+        waiting.append(batch)
+    if waiting:
+        yield joined()
+    release_memory()
+
+
 def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, int]]:
     """First and last row, bytes, offsets and a key made from the content."""
     first = 0
@@ -80,7 +100,7 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
     ``word`` and ``n`` (occurrences in rows where the ``counted`` column is
     true).  The second has a row per block: ``block``, ``rows`` (the ``keep``
     columns), ``lengths`` and packed ``slots``.  Both are made from the same
-    batches, and the key of a block is a digest of its texts, so equal blocks
+    rows in the same order, and the key of a block is a digest of its texts, so equal blocks
     share their words and a rerun task makes the same rows.
     """
     bounded_batches(docs.sparkSession)
@@ -88,7 +108,7 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
                          (F.lit(True) if counted is None else counted).alias("counted"))
 
     def dictionary(batches):
-        for batch in batches:
+        for batch in _gathered(batches):
             marks = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)
             for first, last, data, offsets, key in _blocks(batch.column(1)):
                 spelled, uses, _, _ = _numbered(data, offsets, split, marks[first:last])
@@ -100,7 +120,7 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
                         names=["block", "slot", "word", "n"])
 
     def sequences(batches):
-        for batch in batches:
+        for batch in _gathered(batches):
             for first, last, data, offsets, key in _blocks(batch.column(1)):
                 _, _, slots, lengths = _numbered(data, offsets, split, np.zeros(last - first, bool))
                 rows = batch.column(0).slice(first, last - first)
@@ -150,6 +170,7 @@ def reassemble(values: DataFrame, sequences: DataFrame, build: Callable, columns
             for made in build(found, unpack(texts.column("slots")[i].as_py()), lengths):
                 batches.append(pa.RecordBatch.from_arrays([rows.slice(done, len(made[0])), *made], names=schema.names))
                 done += len(made[0])
+        release_memory()
         if not batches:
             raise RuntimeError("words came back for a block that is not there; write the input to a table first")
         return pa.Table.from_batches(batches)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in pieces of this many bytes; a longer text is one piece.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _BYTE = np.arange(256)
 LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
@@ -67,7 +67,7 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     """A 64-bit hash of each span's bytes, from one running sum over all bytes."""
     global _powers, _inverses
     if len(_powers) <= len(data):
-        size = max(len(data) + 1, PIECE_BYTES + 1)
+        size = max(PIECE_BYTES, 1 << len(data).bit_length())
         _powers = np.cumprod(np.r_[np.uint64(1), np.full(size, _BASE, np.uint64)])
         _inverses = np.cumprod(np.r_[np.uint64(1), np.full(size, pow(_BASE, -1, 2**64), np.uint64)])
     total = np.zeros(len(data) + 1, np.uint64)
