@@ -81,6 +81,26 @@ def test_certain_personal_data_and_redaction(spark, docs):
     assert personal_data.redact(docs.limit(0)).count() == 0
 
 
+def test_loose_personal_data_is_added_and_redacted(spark):
+    rng = random.Random(4)
+    number = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    rows = []
+    for i in range(600):
+        word = "".join(rng.choice("abcdefghij") for _ in range(6))
+        rows.append((i, f"the {word} was {word}.{i}@mail{i % 7}.example.org and then +1 ({number(3)}) 555-{number(4)} or {number(2)}.{number(2)}.1{number(1)}0.{number(2)} for {number(9)} {word}"))
+        # Loose personal data that is frequent must not count as noise for that.
+        rows.append((i, f"the {word} wrote {word}.{i} [at] mail{i % 7} [dot] example [dot] org and then ({number(3)}) 555-{number(4)} for {word}"))
+    loose = {1000: ("so write jane.doe [at] example [dot] org today", "so write [email] today"),
+             1001: ("then ask (415) 555-0132 for more", "then ask [phone] for more"),
+             1002: ("there were 415555013 of them on 2024-05-17 here", "there were 415555013 of them on 2024-05-17 here"),
+             1003: ("we meet [at] noon", "we meet [at] noon")}
+    table = spark.createDataFrame(rows + [(i, text) for i, (text, _) in loose.items()], "doc_id long, text string")
+    found = personal_data.find_personal_data(table, personal_data.learn_selector(table), ["doc_id"]).where("row.doc_id >= 1000").collect()
+    assert {r.row.doc_id: r.redacted for r in found} == {i: clean for i, (_, clean) in loose.items()}
+    assert {r.row.doc_id: r.spans for r in found} == {1000: "email:9:40", 1001: "phone:9:23", 1002: "", 1003: ""}
+    assert all(r.certain == "" for r in found)
+
+
 def test_toxic_clauses_raise_the_score(spark):
     rows = [(i, f"filler{i} words here", 0) for i in range(60)] + [(100 + i, f"you are a zorbling{i} he said{i}", 1) for i in range(30)]
     table = spark.createDataFrame(rows + [(200, None, 0)], "doc_id long, text string, toxic int")
