@@ -11,6 +11,7 @@ shards remain.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,22 +55,28 @@ def _floors(pivots: np.ndarray, radii: dict[int, float], near: dict[int, list[fl
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` other vectors with the largest inner product for every query.
 
-    ``vectors`` has ``vec_id`` and ``vector`` (array of integers).  Null vectors,
-    vectors with null components and those shorter or longer than most take no
-    part; rows with the same id count as one vector.  Returns ``query_id``,
-    ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
+    ``vectors`` has ``vec_id`` and ``vector`` (array of integers).  Null vectors
+    and vectors with null components take no part; rows with the same id count as
+    one vector.  Each query is answered among the vectors of its own length.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the
+    smaller id.
     """
     spark = vectors.sparkSession
     usable = vectors.where("vec_id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
     usable = usable.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("is_query")).groupBy("vec_id").agg(
         F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
     usable = stored(usable.select("vec_id", F.transform("vector", lambda x: x.cast("long")).alias("vector"), "is_query"), "vectors")
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    result = "query_id long, rank int, vec_id long, score long"
-    if sizes is None:
-        return spark.createDataFrame([], result)
-    usable = usable.where(F.size("vector") == sizes["size"])
-    cells = min(MAX_CELLS, math.ceil(sizes["count"] / CELL_ROWS))
+    # A row per length of which some vector is a query.
+    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max("is_query").alias("asked")).where("asked").orderBy("size").collect()
+    if not sizes:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return reduce(DataFrame.unionAll, [_top_of_equal_length(usable.where(F.size("vector") == r["size"]), r["n"], k) for r in sizes])
+
+
+def _top_of_equal_length(usable: DataFrame, count: int, k: int) -> DataFrame:
+    """``top_products`` of ``count`` vectors of one length, with own pivots and bounds."""
+    spark = usable.sparkSession
+    cells = min(MAX_CELLS, math.ceil(count / CELL_ROWS))
     pivots = np.array([r.vector for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).collect()], float)
     shared = Shared(spark, pivots, np.asarray)
 
@@ -115,7 +122,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(groups[group[i:i + 50_000]].astype(np.int32)), *[c.take(pa.array(row[i:i + 50_000])) for c in batch.columns[:2]]],
                                                  names=["cell", "vec_id", "vector"])
 
-    shards = math.ceil(sizes["count"] / SHARD_ROWS)
+    shards = math.ceil(count / SHARD_ROWS)
     parts = math.ceil(placed.where("is_query").groupBy("cell").count().agg(F.max("count")).first()[0] / GROUP_QUERIES) if radii else 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")

@@ -25,6 +25,17 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     assert neighbours.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_are_answered_among_vectors_of_their_length(spark):
+    random.seed(3)
+    rows = [(i, [random.randint(-9, 9) for _ in range(6 if i % 4 == 0 else 3)]) for i in range(80)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    want = []
+    for i, v in rows[::10]:
+        best = sorted((-sum(a * b for a, b in zip(v, w)), j) for j, w in rows if j != i and len(w) == len(v))[:5]
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
+    assert sorted(map(tuple, neighbours.top_products(table, F.col("vec_id") % 10 == 0).collect())) == sorted(want)
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {"http://A.net/x": "net/", "http://example.net/en/a": "example.net/en/", "http://b.example.net/en": "net/", "http://net?x": None,
             "https://x.example.com/de/1#f": "example.com/de/", "http://notnet/": None, "no scheme/net/": None, "http://a.org/fr/": "org/fr/"}
