@@ -1,12 +1,13 @@
 """Score document quality by co-training two views.
 
 One classifier sees only the text, the other only metadata (source, language,
-stated length).  In each round both label a pool of unlabelled documents; what
-one is sure of becomes training data of the other.  Both views are calibrated on
+stated length).  In each round both judge all unlabelled documents; what one is
+surest of becomes training data of the other.  Both views are calibrated on
 labelled documents that took no part, and their log odds are added.
 
-The classifiers are fitted on bounded samples, ``LABELLED_ROWS`` and
-``POOL_ROWS``, chosen by a hash of the id; every document is scored.
+The classifiers are fitted on about ``LABELLED_ROWS`` labelled documents, chosen
+by a hash of the id, and in round n on about n times ``TAUGHT_ROWS`` that the
+other view is surest of; every document is scored.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from restlake.llm import words
 from restlake.llm.boosting import Trees, fit
-from restlake.llm.frames import Shared, map_texts, read
+from restlake.llm.frames import Shared, map_texts, read, stored
 
-LABELLED_ROWS, POOL_ROWS = 6_000, 6_000
+LABELLED_ROWS, TAUGHT_ROWS = 6_000, 2_400
 ROUNDS = 3
-#: Share of the pool that a view may label in a round, and how sure it must be.
+#: Share of the unlabelled documents that a view may label in the first round, and how sure it must be.
 SHARE, SURE = 0.2, 0.95
 TREES = 15
 
@@ -110,21 +111,55 @@ def _calibrated(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(a), float(b)
 
 
-def learn_views(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS, rounds: int = ROUNDS) -> Views:
+def _surest(free: DataFrame, made: list[Trees], metadata: Metadata, most: int, share: float) -> list[tuple[list, np.ndarray]]:
+    """For each view the documents of ``free`` it is surest of, about ``most``, and their labels.
+
+    ``share`` of them are good, as among the labelled documents.  All documents
+    are judged; equally sure ones are chosen by a hash.
+    """
+    shared = Shared(free.sparkSession, (made, metadata), tuple)
+
+    def judge(features: pa.Array, *page: pa.Array) -> list[pa.Array]:
+        trees, table = shared()
+        views = np.array(features.to_pylist(), float).reshape(-1, 9), table.features(*(c.to_pylist() for c in page))
+        return [pa.array(_odds(t.probability(x)), pa.float64()) for t, x in zip(trees, views)]
+
+    columns = StructType().add("odds0", DoubleType()).add("odds1", DoubleType())
+    judged = map_texts(free, judge, columns, free.columns, ["features", "source", "lang", "n_chars"])
+    level = lambda odds: F.floor(F.abs(odds) * 10).cast("int")
+    sure = math.log(SURE / (1 - SURE))
+    # A row per view, label and tenth of log odds, which are bounded.
+    views = F.explode(F.array(*[F.struct(F.lit(v).alias("view"), F.col(f"odds{v}").alias("odds")) for v in (0, 1)])).alias("v")
+    counts = judged.select(views).where(F.abs("v.odds") >= sure).groupBy("v.view", (F.col("v.odds") > 0).alias("good"), level(F.col("v.odds")).alias("level")).count().collect()
+    taken = [F.lit(False), F.lit(False)]
+    for view in (0, 1):
+        for good, left in ((True, most * share), (False, most * (1 - share))):
+            for r in sorted((r for r in counts if (r.view, r.good) == (view, good)), key=lambda r: -r.level):
+                if left <= 0:
+                    break
+                odds = F.col(f"odds{view}")
+                taken[view] |= (F.abs(odds) >= sure) & ((odds > 0) == F.lit(good)) & (level(odds) == r.level) & (F.col("row.part") < min(1.0, left / r["count"]) * 1_000_000)
+                left -= r["count"]
+    rows = judged.select("row.*", "odds0", "odds1", taken[0].alias("taken0"), taken[1].alias("taken1")).where("taken0 or taken1").collect()
+    rows.sort(key=lambda r: (r.part, r.features))
+    told = [[r for r in rows if r[f"taken{v}"]] for v in (0, 1)]
+    return [(some, np.array([r[f"odds{v}"] > 0 for r in some], float)) for v, some in enumerate(told)]
+
+
+def learn_views(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, taught_rows: int = TAUGHT_ROWS, rounds: int = ROUNDS) -> Views:
     """Co-train on ``docs`` (doc_id, text, source, lang, n_chars) and ``labels`` (doc_id, quality 0 or 1)."""
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("quality").cast("double").alias("quality")).dropDuplicates(["doc_id"])
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    some = lambda frame, rows: frame.where(part < math.ceil(min(1.0, rows / max(1, frame.count())) * 1_000_000))
-    chosen, pool = some(usable, labelled_rows), some(docs.select("doc_id").where("doc_id is not null"), pool_rows + labelled_rows)
-    # Both samples are bounded, so their ids may be broadcast.
-    wanted = pool.distinct().join(chosen, "doc_id", "full").select("doc_id", "quality")
-    sample = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(wanted), "doc_id").dropDuplicates(["doc_id"])
+    chosen = usable.where(part < math.ceil(min(1.0, labelled_rows / max(1, usable.count())) * 1_000_000))
+    # The labelled sample is bounded, so it may be broadcast.
+    marked = docs.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(chosen), "doc_id", "left")
     columns = StructType().add("features", ArrayType(DoubleType()))
-    rows = map_texts(sample, lambda c: [pa.array(text_features(c).tolist(), pa.list_(pa.float64()))], columns,
-                     ["doc_id", "quality", "source", "lang", "n_chars"]).select("row.*", "features").orderBy(F.xxhash64("doc_id")).collect()
-    known = [r for r in rows if r.quality is not None]
+    described = stored(map_texts(marked, lambda c: [pa.array(text_features(c).tolist(), pa.list_(pa.float64()))], columns,
+                                 ["doc_id", "quality", "source", "lang", "n_chars"]).select("row.*", "features"), "quality_features")
+    known = described.where("quality is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).collect()
     fitted, apart = [r for i, r in enumerate(known) if i % 4], known[::4]
-    free = [r for r in rows if r.quality is None]
+    free = described.where("quality is null").select("source", "lang", "n_chars", "features", F.pmod(F.xxhash64("doc_id", "features"), F.lit(1_000_000)).alias("part"))
+    waiting = free.count()
     truth = np.array([r.quality for r in fitted], float)
     share = float((truth.sum() + 1) / (len(truth) + 2))
     metadata = Metadata(_shares([r.source for r in fitted], truth, share), _shares([r.lang for r in fitted], truth, share), share)
@@ -133,20 +168,15 @@ def learn_views(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
         return (np.array([r.features for r in some_rows], float).reshape(-1, 9),
                 metadata.features(*([getattr(r, name) for r in some_rows] for name in ("source", "lang", "n_chars"))))
 
-    data, waiting = views(fitted), views(free)
-    extra = [(np.zeros(0, int), np.zeros(0)) for _ in data]
+    data = views(fitted)
+    extra = [(x[:0], np.zeros(0)) for x in data]
     for turn in range(rounds + 1):
-        made = [fit(np.concatenate([x, w[ids]]), np.concatenate([truth, given]), TREES) for x, w, (ids, given) in zip(data, waiting, extra)]
-        if turn == rounds or not free:
+        made = [fit(np.concatenate([x, more]), np.concatenate([truth, given]), TREES) for x, (more, given) in zip(data, extra)]
+        if turn == rounds or not waiting:
             break
         # What a view is surest of teaches the other view.
-        told = []
-        for trees, rows_of_view in zip(made, waiting):
-            chance = trees.probability(rows_of_view)
-            sure = np.argsort(-np.abs(chance - 0.5), kind="stable")[:int(SHARE * (turn + 1) * len(free))]
-            sure = sure[np.maximum(chance[sure], 1 - chance[sure]) >= SURE]
-            told.append((sure, (chance[sure] > 0.5).astype(float)))
-        extra = told[::-1]
+        told = _surest(free, made, metadata, int((turn + 1) * min(SHARE * waiting, taught_rows)), share)
+        extra = [(views(some)[v], given) for v, (some, given) in enumerate(told[::-1])]
     held = views(apart)
     answers = np.array([r.quality for r in apart], float)
     scales = tuple(_calibrated(_odds(trees.probability(x)), answers) for trees, x in zip(made, held))

@@ -129,3 +129,22 @@ def test_quality_on_held_out_labels(spark, sf_dir):
     found = quality.document_quality(spark, sf_dir).where("held_out")
     judged = found.join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").selectExpr("avg(int(predicted = quality)) a").first()
     assert judged.a >= 0.9
+
+
+def test_rare_documents_of_a_large_corpus_teach_the_other_view(spark, monkeypatch):
+    # Most documents are of a kind that is good as often as bad; only 40 unlabelled ones are clear.
+    plain, noisy, mixed = "a calm and even line of words", "$$$ ### $$$ ###", "Some 12 words, or 13."
+    rows = [(i, (mixed, plain, noisy)[i // 100], 50) for i in range(300)] + [(1000 + i, (plain, noisy)[i % 2], 100 + i) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_chars long").unionByName(
+        spark.range(2000, 32000).select(F.col("id").alias("doc_id"), F.lit(mixed).alias("text"), F.lit(50).cast("long").alias("n_chars")))
+    labels = spark.createDataFrame([(i, (i % 2, 1, 0)[i // 100]) for i in range(300)], "doc_id long, quality int")
+    seen, fit = set(), quality.fit
+
+    def watched(data, *args):
+        if data.shape[1] == 3:
+            seen.update(round(2.718281828459045 ** size) for size in data[:, 2])
+        return fit(data, *args)
+
+    monkeypatch.setattr(quality, "fit", watched)
+    quality.learn_views(table.withColumns({"source": F.lit("web"), "lang": F.lit("en")}), labels)
+    assert seen == {50, *range(100, 140)}
