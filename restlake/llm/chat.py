@@ -13,10 +13,10 @@ its characters count in the loss: exactly the contents of assistant turns do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restlake.llm.frames import quoted, read
+from restlake.llm.frames import quoted
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Attachment kinds and the tokens that one of them expands to if it names no number.
@@ -38,10 +38,24 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("long").alias("tokens"))).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """Text of one part: an attachment is its placeholder, anything else its escaped text."""
-    return F.when(part["type"].isin(*ATTACHMENT_TOKENS), F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit(""))))
+def _is_attachment(part: Column) -> Column:
+    return F.coalesce(part["type"].isin(*ATTACHMENT_TOKENS), F.lit(False))
+
+
+def _written(content: Column) -> Column:
+    """The parts as one string: placeholders of attachments between escaped text.
+
+    Neighbouring texts are joined before they are escaped, as a control string
+    may be spread over them.  Until then attachments stand between marks, and a
+    mark within a text is doubled by a digit.
+    """
+    mark, said = "\x01", lambda part: F.coalesce(part["text"], F.lit(""))
+    marked = lambda part: F.when(_is_attachment(part), F.concat(F.lit(mark + "1"), part["type"], F.lit(mark))).otherwise(
+        F.replace(said(part), F.lit(mark), F.lit(mark + "0")))
+    joined = escape(F.array_join(F.transform(content, marked), ""))
+    several = F.replace(F.regexp_replace(joined, f"{mark}1([a-z]+){mark}", "<|$1|>"), F.lit(mark + "0"), F.lit(mark))
+    only = F.get(content, F.lit(0))
+    return F.when((F.size(content) == 1) & ~_is_attachment(only), escape(said(only))).otherwise(several)
 
 
 def _tokens(part: Column) -> Column:
@@ -66,9 +80,9 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     speaker = F.coalesce(who, F.lit(""))
     rows = turns.select(
         conv.alias("conversation"),
-        F.struct(number.alias("turn"), escape(speaker).alias("role"), F.array_join(F.transform(content, _visit), "").alias("text"),
+        F.struct(number.alias("turn"), escape(speaker).alias("role"), _written(content).alias("text"),
                  (speaker == "assistant").alias("loss"),
-                 F.transform(F.filter(content, lambda p: p["type"].isin(*ATTACHMENT_TOKENS)),
+                 F.transform(F.filter(content, _is_attachment),
                              lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), _tokens(p).alias("tokens"))).alias("attachments")
                  ).alias("said"))
     plain = lambda text: F.struct(text.alias("text"), F.lit(False).alias("loss"))
@@ -98,22 +112,3 @@ def read_turns(formatted: Column) -> Column:
 def learned_text(segments: Column) -> Column:
     """All text that counts in the loss, as it was, nothing between."""
     return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
-
-
-def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format all conversations and read turns and learned text back.
-
-    Conversation -1 is added; its texts look like another template's control
-    strings.
-    """
-    stored = read(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    said = "</s>[INST] ok [/INST]"
-    added = spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said)], stored.schema)
-    turns = stored.unionByName(added).withColumn("parts", text_part(F.col("text")))
-    made = format_conversations(turns).withColumn("formatted", formatted_text(F.col("segments")))
-    back = made.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), learned_text(F.col("segments")).alias("learned"))
-    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return back.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
