@@ -328,23 +328,40 @@ def _leaf_type(node_type: Column) -> Column:
             .when(node_type == "boolean", "boolean"))
 
 
-def schema_to_struct(docs: DataFrame) -> DataFrame:
-    """The column type (lower-case DDL) that records of each schema decode to.
-
-    Types are assembled bottom-up over the expanded nodes: the deepest level
-    first, each parent combining its children's finished types.
-    """
+def _typed_nodes(docs: DataFrame) -> DataFrame:
+    """Every named schema and the nodes below it, with what each declares."""
     named = schema_table(docs).select(
         "path", "api", "version", F.col("schema").alias("root_schema"),
         F.lit("").alias("field_path"), F.lit(None).cast("string").alias("parent_path"),
         F.lit(None).cast("string").alias("segment"), F.lit(0).alias("depth"),
         vget("node", "$.type", "string").alias("type"), F.lit(False).alias("is_cycle"), "node")
     nodes = named.unionByName(schema_nodes(docs).select(*named.columns))
-    nodes = _materialize(nodes.select(
+    return nodes.select(
         "*",
         is_object(vget("node", "$.properties")).alias("has_props"),
         is_object(vget("node", "$.additionalProperties")).alias("has_extra"),
-        is_object(vget("node", "$.items")).alias("has_items")).drop("node"))
+        is_object(vget("node", "$.items")).alias("has_items")).drop("node")
+
+
+def typed_nodes(docs: DataFrame) -> DataFrame:
+    """Every named schema and the nodes below it, with the ``kind`` of its column type:
+    string, bigint, double, boolean, array, struct, map or variant."""
+    kind = (F.when(F.col("is_cycle"), "variant")
+            .when(_leaf_type(F.col("type")).isNotNull(), _leaf_type(F.col("type")))
+            .when((F.col("type") == "array") & F.col("has_items"), "array")
+            .when((F.col("type") == "object") & F.col("has_props"), "struct")
+            .when((F.col("type") == "object") & F.col("has_extra"), "map")
+            .otherwise("variant"))
+    return _typed_nodes(docs).select("api", "version", "root_schema", "depth", "parent_path", "field_path", "segment", kind.alias("kind"))
+
+
+def schema_to_struct(docs: DataFrame) -> DataFrame:
+    """The column type (lower-case DDL) that records of each schema decode to.
+
+    Types are assembled bottom-up over the expanded nodes: the deepest level
+    first, each parent combining its children's finished types.
+    """
+    nodes = _materialize(_typed_nodes(docs))
     max_depth = nodes.agg(F.max("depth")).first()[0]
     keys = ["path", "root_schema"]
     done = None
