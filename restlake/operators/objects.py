@@ -3,20 +3,25 @@
 Uploads are screened with expressions against the method catalog and cut
 into byte ranges with ``explode(sequence(...))`` and binary ``substring``.
 Downloads are measured from their byte ranges alone with window functions.
-Only the replies of complete objects are then grouped with their bytes, where
-a small pandas function paints them in order and hashes the result.
+The replies of an object then pass a small function in order of their start,
+which writes its bytes out in pieces and hashes them on the way.
 """
 
 from __future__ import annotations
 
 import hashlib
 import heapq
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restlake.functions.http import header
+from restlake.session import bounded_batches
 
 # Media types guessed from a file extension (lower case, without the dot).
 EXTENSION_TYPES = {
@@ -178,27 +183,74 @@ def measure_downloads(parsed: DataFrame) -> DataFrame:
         "answered").withColumn("complete", complete).drop("answered")
 
 
-def paint_object(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The bytes of one complete object, later replies over earlier ones."""
-    content = bytearray(int(pdf["received"].iloc[0]))
-    for reply in pdf.sort_values("request_no").itertuples(index=False):
-        start, stop = int(reply.start), min(int(reply.end) + 1, len(content))
-        data = reply.data[: max(stop - start, 0)]
-        content[start:start + len(data)] = data
-    return pd.DataFrame({"object_id": [pdf["object_id"].iloc[0]], "sha256": [hashlib.sha256(content).hexdigest()],
-                         "content": [bytes(content)]})
+#: An assembled object is stored in pieces of at least this many bytes.
+PIECE_BYTES = 1 << 20
 
 
-def assemble_downloads(parsed: DataFrame, measured: DataFrame) -> DataFrame:
-    """Bytes and digest of every complete object.
+def _sweep(replies: Iterable[tuple[int, int, bytes]], received: int) -> Iterator[bytes]:
+    """The first ``received`` bytes of an object, from its replies by start.
 
-    Only the replies of complete objects are brought together; an object has to
-    fit in one binary value, as it is stored in one.
+    A reply is a start, a request number and data.  Only replies that cover the
+    current position are held; of these the latest request's bytes count.
     """
-    whole = measured.where("complete").select("object_id", "received")
-    good = parsed.where("good").select("object_id", "request_no", "start", "end", "data")
-    return good.join(whole, "object_id").groupBy("object_id").applyInPandas(
-        paint_object, "object_id string, sha256 string, content binary")
+    at, open_now = 0, []
+    for start, number, data in chain(replies, [(received, 0, b"")]):
+        start = min(start, received)
+        while at < start:
+            while open_now and open_now[0][1] + len(open_now[0][2]) <= at:
+                heapq.heappop(open_now)
+            if not open_now:
+                # A reply held fewer bytes than its range said.
+                yield bytes(min(start - at, PIECE_BYTES))
+                at += min(start - at, PIECE_BYTES)
+                continue
+            _, begin, held = open_now[0]
+            stop = min(begin + len(held), start)
+            yield held[at - begin:stop - begin]
+            at = stop
+        heapq.heappush(open_now, (-number, start, data))
+
+
+def _assemble(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of the objects whose replies come one after another, by start."""
+    schema = pa.schema([("object_id", pa.string()), ("start", pa.int64()), ("data", pa.binary()), ("sha256", pa.string())])
+    pieces = lambda made: pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*made), schema)], schema=schema)
+    made, size = [], 0
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for name, replies in groupby(rows, itemgetter(0)):
+        received = next(replies)[1]
+        if received is None:
+            # The object is not complete.
+            continue
+        digest, piece, start = hashlib.sha256(), bytearray(), 0
+        for part in _sweep((reply[2:] for reply in replies), received):
+            digest.update(part)
+            piece += part
+            size += len(part)
+            if size >= piece_bytes:
+                made.append((name, start, bytes(piece), None))
+                yield pieces(made)
+                start, piece, made, size = start + len(piece), bytearray(), [], 0
+        made.append((name, start, bytes(piece), digest.hexdigest()))
+    if made:
+        yield pieces(made)
+
+
+def assemble_downloads(parsed: DataFrame, measured: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Bytes and digest of every complete object, in pieces.
+
+    Columns: object_id, start, data and sha256, the digest of the whole object
+    at its last piece.  The replies of an object pass one task in order of their
+    start, and only those that overlap are held together, so an object may be
+    larger than memory.
+    """
+    bounded_batches(parsed.sparkSession)
+    none = lambda kind: F.lit(None).cast(kind)
+    whole = measured.where("complete").select("object_id", "received", none("bigint").alias("start"), none("int").alias("request_no"), none("binary").alias("data"))
+    replies = parsed.where("good").select("object_id", none("bigint").alias("received"), "start", "request_no", "data")
+    # A complete object's own row comes first and says how long it is.
+    ordered = whole.unionByName(replies).repartition("object_id").sortWithinPartitions("object_id", F.asc_nulls_first("start"), "request_no")
+    return ordered.mapInArrow(lambda batches: _assemble(batches, piece_bytes), "object_id string, start bigint, data binary, sha256 string")
 
 
 def track_object(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -63,14 +63,14 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_download_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per object: total, received prefix, gaps, overlaps, completeness, digest.
 
-    Complete objects are written with their bytes, and a defect report of
-    the others, below the shared folder.
+    Complete objects are written with their bytes, in pieces, and a defect
+    report of the others, below the shared folder.
     """
     replies = _replies(spark, data_dir)
     measured = objects.measure_downloads(replies).checkpoint(eager=True)
     stored = written(objects.assemble_downloads(replies, measured), "downloads", "objects")
     written(measured.where("not complete"), "downloads", "defects")
-    return measured.join(stored.select("object_id", "sha256"), "object_id", "left")
+    return measured.join(stored.where("sha256 is not null").select("object_id", "sha256"), "object_id", "left")
 
 
 def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:

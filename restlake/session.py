@@ -33,6 +33,17 @@ def build_session(master: str | None = None, app_name: str = "restlake",
     return builder.getOrCreate()
 
 
+#: Most bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Cut this session's Arrow batches by size too: thousands of long values are too many."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(spark.conf.get(setting).lower().removesuffix("b") or 0) <= BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -24,6 +24,7 @@ import ssl
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import count
 from urllib.parse import quote
 
 import pandas as pd
@@ -34,15 +35,15 @@ EXCHANGE_SCHEMA = (
     "request_id string, attempt int, ts timestamp, elapsed_ms bigint, verb string, uri string, "
     "request_body string, status int, reason string, response_headers map<string,string>, "
     "content binary, transport_error string")
-PAGE_SCHEMA = EXCHANGE_SCHEMA + ", seed_id string, page_no int, request_token string, next_token string"
+PAGE_SCHEMA = EXCHANGE_SCHEMA + ", seed_id string, page_no int, request_token string, next_token string, looped boolean"
 REPLY_SCHEMA = "batch_id string, attempt int, sent_at timestamp, status int, content_type string, content binary"
 MEDIA_SCHEMA = ("object_id string, request_no int, ts timestamp, status int, headers map<string,string>, "
                 "data binary")
 RECEIPT_SCHEMA = ("object_id string, outcome string, status int, attempts int, response string, "
                   "error string")
 
-# Fetched pages that a task holds before it passes them on.
-PAGES_AT_ONCE = 100
+# Replies, and bytes of their content, that a task holds before it passes them on.
+REPLIES_AT_ONCE, REPLY_BYTES = 1000, 16 << 20
 # Reasons of a 403 reply that mean "slow down".
 RATE_LIMIT_REASONS = ("userRateLimitExceeded", "rateLimitExceeded")
 # Where error bodies name their reason, the first found counts.
@@ -107,6 +108,18 @@ def send_with_retries(transport, verb: str, uri: str, headers: dict, body: str |
     return attempts
 
 
+def _in_frames(rows: Iterator[dict], columns: list[str], content: str) -> Iterator[pd.DataFrame]:
+    """Rows as they come, handed on whenever their content reaches ``REPLY_BYTES``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[content] or b"")
+        if size >= REPLY_BYTES or len(held) >= REPLIES_AT_ONCE:
+            yield pd.DataFrame(held, columns=columns)
+            held, size = [], 0
+    yield pd.DataFrame(held, columns=columns)
+
+
 def fetch_rows(requests: DataFrame, transport: Callable, retries: int = 0, partitions: int | None = None,
                sleep: Callable[[float], None] = time.sleep, rand: Callable[[], float] = random.random) -> DataFrame:
     """One remote call per distinct request; every attempt as an exchange row.
@@ -126,12 +139,9 @@ def fetch_rows(requests: DataFrame, transport: Callable, retries: int = 0, parti
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = transport()
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                for a in send_with_retries(client, r.verb, r.uri, r.headers, r.body, retries, sleep, rand):
-                    rows.append({"request_id": r.request_id, **a})
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in EXCHANGE_SCHEMA.split(", ")])
+        attempts = ({"request_id": r.request_id, **attempt} for batch in batches for r in batch.itertuples(index=False)
+                    for attempt in send_with_retries(client, r.verb, r.uri, r.headers, r.body, retries, sleep, rand))
+        yield from _in_frames(attempts, [c.split()[0] for c in EXCHANGE_SCHEMA.split(", ")], "content")
 
     return spread.mapInPandas(run, EXCHANGE_SCHEMA)
 
@@ -161,54 +171,56 @@ def _with_token(uri: str, body: str | None, name: str, token: str, in_body: bool
     return f"{path}?{'&'.join(pairs)}", body
 
 
-def scan_collection(seeds: DataFrame, transport: Callable, request_token: str = "pageToken",
-                    response_token: str = "nextPageToken", token_in_body: bool = False, retries: int = 0,
-                    data_wrapper: bool = False, partitions: int | None = None,
-                    sleep: Callable[[float], None] = time.sleep) -> tuple[DataFrame, DataFrame]:
+def follow_tokens(client, seed_id: str, verb: str, uri: str, body: str | None, request_token: str = "pageToken",
+                  response_token: str = "nextPageToken", token_in_body: bool = False, retries: int = 0,
+                  data_wrapper: bool = False, sleep: Callable[[float], None] = time.sleep) -> Iterator[dict]:
+    """All attempts of a paged read, one page after the other.
+
+    The chain ends on a missing or empty token, on a token already used, or on a
+    failed page.
+    """
+    used: set[str] = set()
+    token = None
+    for page_no in count(1):
+        attempts = send_with_retries(client, verb, uri, {}, body, retries, sleep, random.random)
+        last, following = attempts[-1], None
+        if last["status"] is not None and 200 <= last["status"] <= 299 and last["content"]:
+            try:
+                data = json.loads(last["content"].decode("utf-8"))
+            except ValueError:
+                data = None
+            if data_wrapper and isinstance(data, dict) and isinstance(data.get("data"), dict):
+                data = data["data"]
+            if isinstance(data, dict) and isinstance(data.get(response_token), str):
+                following = data[response_token]
+        looped = following in used
+        for attempt in attempts:
+            ended = attempt is last
+            yield {"request_id": f"{seed_id}#{page_no}", **attempt, "seed_id": seed_id, "page_no": page_no,
+                   "request_token": token, "next_token": following if ended else None, "looped": looped and ended}
+        if not following or looped:
+            return
+        used.add(following)
+        token = following
+        uri, body = _with_token(uri, body, request_token, following, token_in_body)
+
+
+def scan_collection(seeds: DataFrame, transport: Callable, partitions: int | None = None, **options) -> tuple[DataFrame, DataFrame]:
     """Follow page tokens from every seed request; pages and a cursor per seed.
 
     Pages of one chain are sequential, so one seed is one unit of work; the
-    seeds spread over tasks.  A chain ends on a missing or empty token, on a
-    token already used, or on a failed page.  Returns (pages, cursors).
+    seeds spread over tasks.  ``options`` are those of :func:`follow_tokens`.
+    Returns (pages, cursors).
     """
     spread = seeds.select("request_id", "verb", "uri",
                           (F.col("body") if "body" in seeds.columns else F.lit(None).cast("string")).alias("body")) \
         .repartition(partitions or seeds.sparkSession.sparkContext.defaultParallelism, "request_id")
-    names = [c.split()[0] for c in PAGE_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = transport()
-        for batch in batches:
-            rows = []
-            for seed in batch.itertuples(index=False):
-                uri, body, used, token, page_no = seed.uri, seed.body, set(), None, 0
-                while True:
-                    page_no += 1
-                    attempts = send_with_retries(client, seed.verb, uri, {}, body, retries, sleep, random.random)
-                    last = attempts[-1]
-                    nxt = None
-                    if last["status"] is not None and 200 <= last["status"] <= 299 and last["content"]:
-                        try:
-                            data = json.loads(last["content"].decode("utf-8"))
-                        except ValueError:
-                            data = None
-                        if data_wrapper and isinstance(data, dict) and isinstance(data.get("data"), dict):
-                            data = data["data"]
-                        if isinstance(data, dict) and isinstance(data.get(response_token), str):
-                            nxt = data[response_token]
-                    for a in attempts:
-                        rows.append({"request_id": f"{seed.request_id}#{page_no}", **a, "seed_id": seed.request_id,
-                                     "page_no": page_no, "request_token": token,
-                                     "next_token": nxt if a is last else None})
-                    if len(rows) >= PAGES_AT_ONCE:
-                        yield pd.DataFrame(rows, columns=names)
-                        rows = []
-                    if not nxt or nxt in used:
-                        break
-                    used.add(nxt)
-                    token = nxt
-                    uri, body = _with_token(uri, body, request_token, nxt, token_in_body)
-            yield pd.DataFrame(rows, columns=names)
+        pages = (page for batch in batches for seed in batch.itertuples(index=False)
+                 for page in follow_tokens(client, seed.request_id, seed.verb, seed.uri, seed.body, **options))
+        yield from _in_frames(pages, [c.split()[0] for c in PAGE_SCHEMA.split(", ")], "content")
 
     pages = spread.mapInPandas(run, PAGE_SCHEMA)
     return pages, cursors(pages)
@@ -218,13 +230,14 @@ def cursors(pages: DataFrame) -> DataFrame:
     """One row per seed: pages read, the token to resume from, and whether it is done.
 
     A scan that ended on a failed page resumes with the token that asked for it.
+    One whose server returned a token for the second time is done.
     """
     read = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     last = pages.withColumn("read", read).groupBy("seed_id").agg(
         F.coalesce(F.max(F.when(F.col("read"), F.col("page_no"))), F.lit(0)).cast("long").alias("pages_read"),
-        F.max_by(F.struct("next_token", "request_token", "read"), F.struct("page_no", "attempt")).alias("l"))
-    token = F.when(F.col("l.read"), F.col("l.next_token")).otherwise(F.col("l.request_token"))
-    done = F.col("l.read") & (F.coalesce(F.col("l.next_token"), F.lit("")) == "")
+        F.max_by(F.struct("next_token", "request_token", "read", "looped"), F.struct("page_no", "attempt")).alias("l"))
+    token = F.when(F.col("l.looped"), None).when(F.col("l.read"), F.col("l.next_token")).otherwise(F.col("l.request_token"))
+    done = F.col("l.read") & (F.col("l.looped") | (F.coalesce(F.col("l.next_token"), F.lit("")) == ""))
     return last.select(F.col("seed_id").alias("request_id"), "pages_read", token.alias("next_token"), done.alias("done"))
 
 
@@ -302,26 +315,25 @@ def download_objects(manifest: DataFrame, transport: Callable, chunk_bytes: int
     work = known.unionByName(unknown).repartition(
         partitions or manifest.sparkSession.sparkContext.defaultParallelism)
 
+    def replies(client, batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
+        for r in (row for batch in batches for row in batch.itertuples(index=False)):
+            start, number = int(r.start), r.request_no
+            sequential = pd.isna(number)
+            number = 1 if sequential else int(number)
+            while True:
+                end = start + chunk_bytes - 1
+                try:
+                    status, headers, data = client.send("GET", r.uri, {"Range": f"bytes={start}-{end}"}, None)
+                except TRANSIENT_ERRORS:
+                    status, headers, data = 503, {}, None
+                yield {"object_id": r.object_id, "request_no": number, "ts": _now(),
+                       "status": status, "headers": dict(headers or {}), "data": data}
+                if not sequential or status not in (200, 206) or data is None or len(data) < chunk_bytes:
+                    break
+                start, number = start + chunk_bytes, number + 1
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = transport()
-        for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                start, number = int(r.start), r.request_no
-                sequential = pd.isna(number)
-                number = 1 if sequential else int(number)
-                while True:
-                    end = start + chunk_bytes - 1
-                    try:
-                        status, headers, data = client.send("GET", r.uri, {"Range": f"bytes={start}-{end}"}, None)
-                    except TRANSIENT_ERRORS:
-                        status, headers, data = 503, {}, None
-                    rows.append({"object_id": r.object_id, "request_no": number, "ts": _now(),
-                                 "status": status, "headers": dict(headers or {}), "data": data})
-                    if not sequential or status not in (200, 206) or data is None or len(data) < chunk_bytes:
-                        break
-                    start, number = start + chunk_bytes, number + 1
-            yield pd.DataFrame(rows, columns=["object_id", "request_no", "ts", "status", "headers", "data"])
+        yield from _in_frames(replies(transport(), batches), ["object_id", "request_no", "ts", "status", "headers", "data"], "data")
 
     return work.mapInPandas(run, MEDIA_SCHEMA)
 

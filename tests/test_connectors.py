@@ -96,6 +96,27 @@ def test_scan_collection_follows_tokens(spark):
     assert (c.pages_read, c.done) == (4, True)
 
 
+def test_a_scan_that_meets_a_used_token_is_done(spark):
+    class Circular:
+        """Answers with the tokens a, b and again a."""
+
+        def send(self, verb, uri, headers, body):
+            token = {"a": "b", "b": "a"}.get(uri.rpartition("pageToken=")[2], "a")
+            return 200, {}, json.dumps({"nextPageToken": token}).encode()
+
+    seeds = spark.createDataFrame([("s1", "GET", "https://list.example/items")], "request_id string, verb string, uri string")
+    _, cursors = http.scan_collection(seeds, Circular)
+    assert [tuple(c) for c in cursors.collect()] == [("s1", 3, None, True)]
+
+
+def test_replies_are_passed_on_by_size(monkeypatch):
+    monkeypatch.setattr(http, "REPLY_BYTES", 100)
+    passed = []
+    rows = (passed.append(i) or {"n": i, "data": b"x" * 60} for i in range(5))
+    frames = http._in_frames(rows, ["n", "data"], "data")
+    assert len(next(frames)) == 2 and passed == [0, 1] and [len(f) for f in frames] == [2, 1]
+
+
 def test_write_batches_then_reconcile(spark):
     batched = spark.createDataFrame(
         [("b1", 1, "r1", "POST", "https://api.example/x", '{"a": 1}'),
@@ -114,9 +135,9 @@ def test_download_then_assemble(spark):
                                      "object_id string, uri string, size long")
     replies = http.download_objects(manifest, make_transport(), chunk_bytes=3000)
     parsed = objects.parse_replies(replies)
-    done = {r.object_id: r for r in objects.assemble_downloads(parsed, objects.measure_downloads(parsed)).collect()}
+    done = {r.object_id: r.sha256 for r in objects.assemble_downloads(parsed, objects.measure_downloads(parsed)).collect() if r.sha256}
     want = hashlib.sha256(bytes(range(256)) * 40).hexdigest()
-    assert done["o1"].sha256 == want and done["o2"].sha256 == want
+    assert done == {"o1": want, "o2": want}
 
 
 def test_upload_objects_modes(spark):
