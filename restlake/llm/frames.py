@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from restlake.session import work_path
+from restlake.session import bounded_batches, work_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,17 +18,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-#: Most bytes of rows that Spark hands to Python at once.
-BATCH_BYTES = 4 << 20
-
-
-def bounded_batches(spark: SparkSession) -> None:
-    """Cut this session's Arrow batches by size too: thousands of long texts are too many."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < int(spark.conf.get(setting).lower().removesuffix("b") or 0) <= BATCH_BYTES:
-        spark.conf.set(setting, str(BATCH_BYTES))
-
-
 def release_memory() -> None:
     """Give back what this Python process has freed: it stays for later tasks of other jobs."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

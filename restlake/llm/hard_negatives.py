@@ -78,6 +78,8 @@ def _scan(rows: DataFrame, anchors: Shared, k: int, slots: int) -> DataFrame:
     An anchor is shared with the scores of its positives, best first, or with
     None while they are searched for; then its own label's rows are its only slot.
     """
+    tile = TILE
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best, names = _Best(k), anchors()["names"]
         for batch in batches:
@@ -85,7 +87,7 @@ def _scan(rows: DataFrame, anchors: Shared, k: int, slots: int) -> DataFrame:
                 if size not in anchors()["groups"]:
                     continue
                 places, own, wanted, positives = anchors()["groups"][size]
-                step = max(1, TILE // len(ids))
+                step = max(1, tile // len(ids))
                 for i in range(0, len(places), step):
                     here = slice(i, i + step)
                     scores, same = wanted[here] @ table.T, own[here, None] == labels

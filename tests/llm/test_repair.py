@@ -47,9 +47,7 @@ def cheapest(rows):
     return min(found)
 
 
-def test_repairs_are_the_cheapest_of_all(spark, monkeypatch):
-    # Audits are cut back after every turn.
-    monkeypatch.setattr(repair, "LONG_AUDIT", 0)
+def test_repairs_are_the_cheapest_of_all(spark):
     rng = random.Random(8)
     said = ["Yes.", "No!", "cut of", " ", None, "Why? ", "é.\n"]
     talks = {i: [(rng.choice([None, 1, 2, 3, 5, 8]), rng.choice(["user", "assistant", "user", "assistant", "system", "tool", None, ""]), rng.choice(said))
@@ -75,6 +73,21 @@ def test_repairs_are_the_cheapest_of_all(spark, monkeypatch):
         assert got[i].gaps == (max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0)
 
 
+def test_audits_that_are_cut_back_stay_the_same(monkeypatch):
+    rng = random.Random(2)
+    turns = [(rng.choice("uaus"), rng.choice([None, None, "blank", "truncated"])) for _ in range(500)]
+
+    def parsed():
+        parser = repair.Parser()
+        for turn in turns:
+            parser.read(*turn)
+        return parser.finish()
+
+    whole = parsed()
+    monkeypatch.setattr(repair, "LONG_AUDIT", 0)
+    assert parsed() == whole
+
+
 def test_long_conversations_and_empty_tables(spark):
     rows = [(1, i, ("user", "assistant")[i % 2], f"Word {i}.") for i in range(5000) if i != 2500]
     turns = spark.createDataFrame([*rows, (2, 0, "user", "")], SCHEMA)
