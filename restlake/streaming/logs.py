@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, DateType, TimestampType, StringType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from restlake.operators.logs import throttled_flag
 from restlake.functions.http import is_failure
-from restlake.streaming.common import epoch_writer, read_epochs, run_until_caught_up, epochs_written
+from restlake.streaming.common import MergedTable, exists, read_epochs, run_until_caught_up
 
 
 def dedup_log(stream: DataFrame, table: str, checkpoint: str, lateness: str = "3 days") -> None:
@@ -24,10 +24,14 @@ def dedup_log(stream: DataFrame, table: str, checkpoint: str, lateness: str = "3
 
 
 SEEN_SCHEMA = StructType([StructField("exchange_id", LongType()), StructField("day", DateType())])
-COUNT_SCHEMA = StructType([
-    StructField("window_start", TimestampType()), StructField("api", StringType()),
-    StructField("attempts", LongType()), StructField("failures", LongType()),
-    StructField("throttled", LongType())])
+COUNTED = ("attempts", "failures", "throttled")
+
+
+def count_table(spark: SparkSession, out_dir: str) -> MergedTable:
+    """Counts per window and API; those of new lines are added."""
+    keys = ["window_start", "api"]
+    add = lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTED])
+    return MergedTable(spark, f"{out_dir}/counts", "window_start timestamp, api string, attempts long, failures long, throttled long", keys, add)
 
 
 def failure_monitor(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
@@ -37,13 +41,13 @@ def failure_monitor(spark: SparkSession, stream: DataFrame, out_dir: str, checkp
     Every line counts once, however late it arrives: a micro-batch keeps
     only ids not seen before (ids are stored by the day of their attempt, so
     the check reads one day's ids per line) and adds the counts of the new
-    lines as its own epoch.
+    lines to the table.
     """
-    seen_dir, counts_dir = f"{out_dir}/seen", f"{out_dir}/counts"
+    seen_dir, table = f"{out_dir}/seen", count_table(spark, out_dir)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         lines = batch.dropDuplicates(["exchange_id"]).withColumn("day", F.to_date("ts"))
-        if epochs_written(spark, seen_dir):
+        if exists(spark, seen_dir):
             seen = read_epochs(spark, seen_dir, SEEN_SCHEMA).where(F.col("epoch") < epoch_id)
             lines = lines.join(seen.select("day", "exchange_id"), ["day", "exchange_id"], "left_anti")
         lines = lines.persist()
@@ -53,14 +57,12 @@ def failure_monitor(spark: SparkSession, stream: DataFrame, out_dir: str, checkp
             F.count("*").alias("attempts"),
             F.count_if(is_failure("status")).alias("failures"),
             F.count_if(throttled_flag()).alias("throttled"))
-        epoch_writer(counts_dir)(counts, epoch_id)
+        table.merge(counts, epoch_id)
         lines.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def monitor_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current counts: the sum of every epoch's new-line counts."""
-    counts = read_epochs(spark, f"{out_dir}/counts", COUNT_SCHEMA)
-    return counts.groupBy("window_start", "api").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("attempts", "failures", "throttled")])
+    """The current counts."""
+    return count_table(spark, out_dir).rows()
