@@ -101,6 +101,16 @@ def test_loose_personal_data_is_added_and_redacted(spark):
     assert all(r.certain == "" for r in found)
 
 
+def test_rare_personal_data_of_a_large_corpus_is_learnt(spark):
+    texts = [f"you can write to jane.doe{i}@mail{i}.example.org or ask +1 (415) 555-01{i:02} for it" for i in range(20)]
+    plain = spark.range(400_000).selectExpr("concat('in 20', id % 90 + 10, ' there were ', id, ' of them, 10 more than before') text")
+    selector = personal_data.learn_selector(plain.unionByName(spark.createDataFrame([(t,) for t in texts], "text string")))
+    spans = lambda text: [text[s:e] for s, _, e in personal_data.find_spans(text, selector)[1]]
+    assert spans("so write jim.roe [at] example [dot] org today") == ["jim.roe [at] example [dot] org"]
+    assert spans("then ask (415) 555-0132 for more") == ["(415) 555-0132"]
+    assert spans("there were 41555501 of them on 2024-05-17") == []
+
+
 def test_toxic_clauses_raise_the_score(spark):
     rows = [(i, f"filler{i} words here", 0) for i in range(60)] + [(100 + i, f"you are a zorbling{i} he said{i}", 1) for i in range(30)]
     table = spark.createDataFrame(rows + [(200, None, 0)], "doc_id long, text string, toxic int")
