@@ -10,7 +10,7 @@ from restlake.llm import chat, neighbours, url_filter
 
 
 def test_top_products_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 20)
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 2)
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 50)
     random.seed(2)
     rows = [(i, [random.randint(-9, 9) for _ in range(4)]) for i in range(200)]
@@ -47,6 +47,24 @@ def test_urls_follow_the_longest_rule(spark):
     assert got[None].host == "" and got[None].verdict == "allow"
 
 
+def test_second_filter_grows_with_the_list_not_the_corpus(spark):
+    listed = spark.range(100).selectExpr("concat('listed', id) key")
+    universe = spark.range(300_000).selectExpr("concat('other', id) key").unionByName(listed)
+    filters = url_filter.build_cascade(listed, universe)
+    # With the fewest probes one in a hundred of all keys would pass the first filter.
+    assert len(filters[1].bits) < 10 * len(filters[0].bits) and sum(len(f.bits) for f in filters) < 20_000
+    hashed = lambda keys: keys.selectExpr("xxhash64(key) h").toPandas()["h"].to_numpy()
+    assert (url_filter.passes(filters, hashed(listed)) % 2 == 1).all()
+    assert (url_filter.passes(filters, hashed(universe.where("key like 'other%'"))) % 2 == 0).all()
+
+
+def test_urls_with_thousands_of_directories(spark):
+    deep = "http://" + "a." * 2000 + "net/" + "d/" * 4000
+    pages = spark.createDataFrame([(deep,), ("http://www.example.net/en/" + "d/" * 4000,)], "url string")
+    rules = spark.createDataFrame(url_filter.RULES, "verdict string, host string, path string")
+    assert sorted(r.rule for r in url_filter.judge_urls(pages, rules, ["url"]).collect()) == ["example.net/en/", "net/"]
+
+
 def test_conversations_read_back_with_attachments(spark):
     said = "<|end|> <\\|turn|> </s>"
     rows = [(1, 1, "assistant", [("text", said, None, None), ("image", None, "a.png", None)]), (1, 0, "user", [("audio", None, "b.wav", 9), ("text", None, None, None)]),
