@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from restlake.llm.frames import Shared, read, stored
 
-#: Vectors a cell should hold on average, and the most cells.
-CELL_ROWS, MAX_CELLS = 2_000, 256
-#: Data vectors and queries solved together.
+#: The most cells.
+MAX_CELLS = 256
+#: Data vectors and queries solved together, about.
 SHARD_ROWS, GROUP_QUERIES = 20_000, 1_000
 
 
@@ -67,16 +67,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
     usable = stored(usable.select("vec_id", F.transform("vector", lambda x: x.cast("long")).alias("vector"), "is_query"), "vectors")
     # A row per length of which some vector is a query.
-    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max("is_query").alias("asked")).where("asked").orderBy("size").collect()
+    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("is_query").alias("asked")).where("asked > 0").orderBy("size").collect()
     if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    return reduce(DataFrame.unionAll, [_top_of_equal_length(usable.where(F.size("vector") == r["size"]), r["n"], k) for r in sizes])
+    return reduce(DataFrame.unionAll, [_top_of_equal_length(usable.where(F.size("vector") == r["size"]), r["n"], r["asked"], k) for r in sizes])
 
 
-def _top_of_equal_length(usable: DataFrame, count: int, k: int) -> DataFrame:
-    """``top_products`` of ``count`` vectors of one length, with own pivots and bounds."""
+def _top_of_equal_length(usable: DataFrame, count: int, asked: int, k: int) -> DataFrame:
+    """``top_products`` of ``count`` vectors of one length, of which ``asked`` are queries."""
     spark = usable.sparkSession
-    cells = min(MAX_CELLS, math.ceil(count / CELL_ROWS))
+    # A vector may be sent to every group, so there are no more groups than the queries need.
+    cells = min(MAX_CELLS, math.ceil(asked / GROUP_QUERIES))
     pivots = np.array([r.vector for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).collect()], float)
     shared = Shared(spark, pivots, np.asarray)
 
