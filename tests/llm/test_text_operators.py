@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ def test_passages_are_found_in_one_or_many_slices(spark, docs):
     assert all(not r.spans for r in contamination.find_passages(texts, items.limit(0), ["doc_id"]).collect())
 
 
-def test_near_duplicates_match_all_pairs(spark, monkeypatch):
-    # Blocks of three texts make one group span several tasks.
+@pytest.mark.parametrize("most_blocks", [near_duplicates.MOST_BLOCKS, 1])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, most_blocks):
+    # Blocks of three texts make one group span several tasks; with one block at most its texts meet by band.
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "MOST_BLOCKS", most_blocks)
     random.seed(5)
     base = [f"v{random.randrange(500)}" for _ in range(120)]
     rows = [(100 + i, " ".join(base[:i * 7] + ["new"] + base[i * 7 + 1:])) for i in range(12)]
@@ -70,6 +73,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.near_duplicates(empty).count() == 0 and near_duplicates.one_of_each(empty).count() == 0
 
 
+def test_partners_share_a_band_and_come_once():
+    rng = np.random.default_rng(1)
+    bands = rng.integers(0, 60, (90, near_duplicates.BANDS)).astype(np.uint64)
+    want = {(i, j): np.flatnonzero(bands[i] == bands[j])[0] for i in range(90) for j in range(i + 1, 90) if (bands[i] == bands[j]).any()}
+    pairs = lambda rows, place: sorted(tuple(sorted(p)) for p in zip(*map(np.ndarray.tolist, near_duplicates.partners(rows, place))))
+    assert pairs(bands, -1) == sorted(want) and pairs(bands, 5) == sorted(p for p, first in want.items() if first == 5)
+    assert pairs(bands[:50], -1) == sorted(p for p in want if p[1] < 50)
+
+
 def test_certain_personal_data_and_redaction(spark, docs):
     text = "mail a.b@example.org or 10.0.0.256, 10.0.0.25, +1 (555) 010-9999, 4111 1111 1111 1111 é"
     spans = personal_data.certain_spans(text)
