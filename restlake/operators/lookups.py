@@ -72,6 +72,44 @@ def negotiate(lookups: DataFrame, offers: list[str] | None = None) -> DataFrame:
     return scored.select("lookup_id", F.when(F.col("accept").isNotNull(), best["offer"]).alias("chosen"))
 
 
+def _media_type(text: Column) -> Column:
+    """``type/subtype;name=value;...`` as struct<type, subtype, params>, white space aside; ``*`` means ``*/*``."""
+    parts = F.transform(F.split(text, ";"), lambda part: F.trim(part))
+    full = F.when(parts[0] == "*", "*/*").otherwise(parts[0])
+    pair = lambda part: F.struct(F.trim(F.substring_index(part, "=", 1)).alias("name"), F.trim(F.regexp_extract(part, "=(.*)$", 1)).alias("value"))
+    return F.struct(F.when(F.instr(full, "/") > 0, F.trim(F.substring_index(full, "/", 1))).alias("type"),
+                    F.trim(F.regexp_extract(full, "/(.*)$", 1)).alias("subtype"), F.transform(F.slice(parts, 2, F.size(parts)), pair).alias("params"))
+
+
+def negotiate_offers(lookups: DataFrame, offers: DataFrame) -> DataFrame:
+    """Pick for each lookup the best of its own resource's offers.
+
+    ``lookups`` has lookup_id, resource and accept, ``offers`` resource and offer,
+    a media type that may have parameters.  Every offer is listed under the four
+    ranges that fit it, wildcards included, so ranges find offers by an equal join.
+    Fitness is 100 for an equal type, 10 for an equal subtype and 1 for each
+    parameter that the range repeats.  For an offer its fittest range counts, the
+    first on ties; then the greatest (fitness, q) wins, on ties the offer that
+    sorts last.  Empty when nothing fits, null without an Accept header.
+    """
+    wanted = lookups.where("accept is not null").select("resource", "accept").distinct()
+    texts = F.split("accept", ",")
+    ranges = wanted.select("resource", "accept", F.posexplode(F.arrays_zip(
+        parse_accept(F.col("accept")).alias("parsed"), F.transform(texts, _media_type).alias("range"))).alias("place", "both")).select(
+        "resource", "accept", "place", F.col("both.parsed.q").alias("q"), "both.range.*").withColumnRenamed("params", "given")
+    own = offers.select("resource", "offer").distinct().select("resource", "offer", _media_type(F.col("offer")).alias("own"))
+    either = lambda name: F.array_distinct(F.array(F.col(f"own.{name}"), F.lit("*")))
+    keys = own.withColumn("type", F.explode(either("type"))).withColumn("subtype", F.explode(either("subtype")))
+    repeated = lambda param: F.coalesce(F.try_element_at(F.filter("given", lambda g: g["name"] == param["name"]), F.lit(-1))["value"] == param["value"], F.lit(False))
+    fitness = (F.when(F.col("type") == F.col("own.type"), 100).otherwise(0) + F.when(F.col("subtype") == F.col("own.subtype"), 10).otherwise(0)
+               + F.size(F.filter("own.params", lambda param: (param["name"] != "q") & repeated(param))))
+    fitting = ranges.join(keys, ["resource", "type", "subtype"]).withColumn("fitness", fitness)
+    per_offer = fitting.groupBy("resource", "accept", "offer").agg(F.max(F.struct("fitness", (-F.col("place")).alias("early"), "q")).alias("best"))
+    chosen = per_offer.groupBy("resource", "accept").agg(F.max(F.struct("best.fitness", "best.q", "offer"))["offer"].alias("chosen"))
+    return lookups.join(chosen, ["resource", "accept"], "left").select(
+        "lookup_id", F.when(F.col("accept").isNotNull(), F.coalesce("chosen", F.lit(""))).alias("chosen"))
+
+
 def stored_responses(exchanges: DataFrame) -> DataFrame:
     """Successful GET responses with content: url, ts, exchange_id, etag.
 

@@ -7,6 +7,7 @@ import json
 
 from restlake.operators import batches, objects
 from restlake.sources import http
+from restlake.streaming import writes
 
 
 def make_transport():
@@ -200,3 +201,27 @@ def test_worth_retrying_rule():
     assert not http.worth_retrying(403, b"") and not http.worth_retrying(404, b"{}")
     body = json.dumps([{"error": {"errors": {"reason": "userRateLimitExceeded"}}}]).encode()
     assert http.worth_retrying(403, body)
+
+
+def test_a_replayed_micro_batch_is_not_sent_again(spark, tmp_path):
+    sent = str(tmp_path / "sent")
+
+    def counting_transport():
+        class Counting:
+            def send(self, verb, uri, headers, body):
+                with open(sent, "a") as log:
+                    log.write("x")
+                return 200, {"Content-Type": "text/plain"}, b"done"
+        return Counting()
+
+    rows = spark.createDataFrame([(f"r{i}", "POST", "https://api.example/x", "{}") for i in range(1200)], "request_id string, verb string, uri string, body string")
+    out = str(tmp_path / "out")
+    for epoch in (0, 0, 1, 1):
+        writes.send_epoch(rows.where(f"length(request_id) {'>' if epoch else '<='} 4"), epoch, counting_transport, "https://batch.example/batch", out)
+    # 1,000 requests make one batch, the other 200 another.
+    assert open(sent).read() == "xx" and spark.read.parquet(f"{out}/replies").count() == 2
+    landed = str(tmp_path / "landed")
+    rows.limit(3).write.parquet(landed)
+    for _ in range(2):
+        writes.write_from_stream(spark.readStream.schema(rows.schema).parquet(landed), counting_transport, "https://batch.example/batch", f"{out}/stream", f"{out}/checkpoint")
+    assert open(sent).read() == "xxx" and spark.read.parquet(f"{out}/stream/requests").count() == 3

@@ -97,3 +97,24 @@ def test_renewals_keep_a_response_fresh(spark):
         5: ("fetch", 4, None), 6: ("fetch", None, None), 7: ("fetch", 6, None), 8: ("fetch", None, None)}
     requests = {(r.uri, r.action): r.headers for r in lk.refresh_requests(judged).collect()}
     assert requests == {("u", "revalidate"): {"If-None-Match": "b"}, ("v", "fetch"): {}, ("w", "fetch"): {}, ("none", "fetch"): {}}
+
+
+def test_offers_of_each_resource_with_parameters_and_wildcards(spark):
+    offers = {"a": ["text/html", "text/html;level=1", "text/html;charset=utf-8", "image/png", "text/plain"], "b": ["image/png"]}
+    wanted = {("a", "text/*"): "text/plain", ("a", "text/html"): "text/html;level=1", ("a", "text/html ; level = 1"): "text/html;level=1",
+              ("a", "text/html;charset=utf-8;q=0.5, text/html"): "text/html;charset=utf-8", ("a", "*/html;level=1"): "text/html;level=1",
+              ("a", "*"): "text/plain", ("a", "image/*;q=0.1, text/plain;q=0.2"): "text/plain", ("a", "TEXT/html"): "", ("a", "nothing"): "", ("a", ""): "",
+              # The first of equally fitting ranges counts.
+              ("a", "image/png;q=0.3, image/png;q=0.9, text/plain;q=0.5"): "text/plain", ("b", "text/*"): "", ("b", "*/*;q=0"): "image/png", ("c", "*/*"): "", ("b", None): None}
+    table = spark.createDataFrame([(i, *key) for i, key in enumerate(wanted)] + [(99, "a", "text/*")], "lookup_id long, resource string, accept string")
+    listed = spark.createDataFrame([(r, o) for r, some in offers.items() for o in [*some, some[0]]], "resource string, offer string")
+    got = {r.lookup_id: r.chosen for r in lk.negotiate_offers(table, listed).collect()}
+    assert got == {**dict(enumerate(wanted.values())), 99: "text/plain"}
+
+
+def test_offers_match_the_fixed_list(spark, sf_dir):
+    rows = spark.read.parquet(f"{sf_dir}/lookups.parquet")
+    offers = sorted(lk.OFFERS)
+    table = spark.createDataFrame([("r", offer) for offer in offers], "resource string, offer string")
+    got = {r.lookup_id: r.chosen for r in lk.negotiate_offers(rows.selectExpr("lookup_id", "'r' resource", "accept"), table).collect()}
+    assert got == {r.lookup_id: r.chosen for r in lk.negotiate(rows, offers).collect()}
