@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,11 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(pieces)
 
 
+def home_of(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps, from run to run, what it knows about ``data_dir``."""
+    return work_path(spark, "streams", job, sha256(data_dir.rstrip("/").encode()).hexdigest())
+
+
 def written(frame: DataFrame, *parts: str) -> DataFrame:
     """Write ``frame`` to a new folder of the shared folder and read it back.
 
