@@ -78,3 +78,13 @@ def canonical(v) -> Column:
     are equal.
     """
     return F.to_json(col_of(v))
+
+
+def mask_tree(mask: str) -> dict:
+    """The paths of a field mask as nested members; one without members is kept whole."""
+    tree: dict = {}
+    for path in filter(None, (p.strip() for p in mask.split(","))):
+        node = tree
+        for part in path.split("/"):
+            node = node.setdefault(part, {})
+    return tree

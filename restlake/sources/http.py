@@ -40,7 +40,7 @@ REPLY_SCHEMA = "batch_id string, attempt int, sent_at timestamp, status int, con
 MEDIA_SCHEMA = ("object_id string, request_no int, ts timestamp, status int, headers map<string,string>, "
                 "data binary")
 RECEIPT_SCHEMA = ("object_id string, outcome string, status int, attempts int, response string, "
-                  "error string")
+                  "error string, session string")
 
 # Replies, and bytes of their content, that a task holds before it passes them on.
 REPLIES_AT_ONCE, REPLY_BYTES = 1000, 16 << 20
@@ -344,7 +344,9 @@ def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None
 
     ``plan`` needs object_id, upload_uri, mode (media, multipart or
     resumable), type, content and may carry metadata, chunk (bytes per
-    chunk) and offset (resume point).  Objects spread over tasks by id; the
+    chunk) and session, the address of a resumable upload begun earlier: it is
+    asked for the bytes it holds and gets the rest; one that has expired is begun
+    anew.  Receipts name the session, so that a later run can go on with it.  Objects spread over tasks by id; the
     chunks of one object are sent in order by the task that holds it.  A
     resumable chunk that fails with 5xx or a transient error is recovered up
     to ``retries`` times by asking the session for the bytes it holds and
@@ -355,12 +357,12 @@ def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None
         "object_id", "upload_uri", "mode", "type", "content",
         (F.col("metadata") if "metadata" in cols else F.lit(None).cast("string")).alias("metadata"),
         (F.col("chunk") if "chunk" in cols else F.lit(None).cast("long")).alias("chunk"),
-        (F.col("offset") if "offset" in cols else F.lit(0).cast("long")).alias("offset"),
+        (F.col("session") if "session" in cols else F.lit(None).cast("string")).alias("session"),
     ).repartition(partitions or plan.sparkSession.sparkContext.defaultParallelism, "object_id")
 
     def one(client, r) -> dict:
         content = bytes(r.content) if r.content is not None else b""
-        attempts = 0
+        attempts, session = 0, r.session
         try:
             if r.mode == "media":
                 attempts += 1
@@ -375,18 +377,25 @@ def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None
                 status, _, reply = client.send("POST", r.upload_uri + "?uploadType=multipart",
                                                {"Content-Type": f"multipart/related; boundary={boundary}"}, body)
             else:
-                attempts += 1
-                status, headers, reply = client.send(
-                    "POST", r.upload_uri + "?uploadType=resumable",
-                    {"X-Upload-Content-Type": r.type, "X-Upload-Content-Length": str(len(content))},
-                    r.metadata.encode() if r.metadata else None)
-                session = {k.lower(): v for k, v in (headers or {}).items()}.get("location")
-                if status not in (200, 201) or not session:
-                    return {"object_id": r.object_id, "outcome": "error", "status": status,
-                            "attempts": attempts, "response": _text(reply), "error": "no upload session"}
-                total, pos, recovered = len(content), int(r.offset or 0), 0
-                step = int(r.chunk) if r.chunk and r.chunk > 0 else max(total - pos, 0)
-                while True:
+                total, pos, recovered, open_ended = len(content), 0, 0, True
+                if session:
+                    attempts += 1
+                    status, headers, reply = client.send("PUT", session, {"Content-Range": f"bytes */{total}"}, b"")
+                    pos, open_ended = _held(headers), status == 308
+                    session = None if status in (404, 410) else session
+                if not session:
+                    attempts += 1
+                    status, headers, reply = client.send(
+                        "POST", r.upload_uri + "?uploadType=resumable",
+                        {"X-Upload-Content-Type": r.type, "X-Upload-Content-Length": str(total)},
+                        r.metadata.encode() if r.metadata else None)
+                    session = {k.lower(): v for k, v in (headers or {}).items()}.get("location")
+                    if status not in (200, 201) or not session:
+                        return {"object_id": r.object_id, "outcome": "error", "status": status,
+                                "attempts": attempts, "response": _text(reply), "error": "no upload session", "session": None}
+                    pos, open_ended = 0, True
+                step = int(r.chunk) if r.chunk and r.chunk > 0 else total
+                while open_ended:
                     piece = content[pos:pos + step] if step else b""
                     rng = f"bytes {pos}-{pos + len(piece) - 1}/{total}" if piece else f"bytes */{total}"
                     attempts += 1
@@ -402,27 +411,29 @@ def upload_objects(plan: DataFrame, transport: Callable, partitions: int | None
                         attempts += 1
                         status, headers, reply = client.send("PUT", session, {"Content-Range": f"bytes */{total}"},
                                                              b"")
-                    if status == 308:
-                        acked = {k.lower(): v for k, v in (headers or {}).items()}.get("range")
-                        pos = int(acked.rsplit("-", 1)[1]) + 1 if acked else 0
-                        continue
-                    break
+                    pos, open_ended = _held(headers), status == 308
         except TRANSIENT_ERRORS as exc:
             return {"object_id": r.object_id, "outcome": "error", "status": None, "attempts": attempts,
-                    "response": None, "error": f"{type(exc).__name__}: {exc}"}
+                    "response": None, "error": f"{type(exc).__name__}: {exc}", "session": session}
         outcome = "ok" if status is not None and 200 <= status <= 299 else "error"
         return {"object_id": r.object_id, "outcome": outcome, "status": status, "attempts": attempts,
-                "response": _text(reply), "error": None}
+                "response": _text(reply), "error": None, "session": session}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = transport()
         for batch in batches:
             yield pd.DataFrame([one(client, r) for r in batch.itertuples(index=False)],
-                               columns=["object_id", "outcome", "status", "attempts", "response", "error"])
+                               columns=["object_id", "outcome", "status", "attempts", "response", "error", "session"])
 
     return prepared.mapInPandas(run, RECEIPT_SCHEMA)
 
 
+def _held(headers: dict | None) -> int:
+    """How many bytes an upload session says it holds."""
+    acked = {k.lower(): v for k, v in (headers or {}).items()}.get("range")
+    return int(acked.rsplit("-", 1)[1]) + 1 if acked else 0
+
+
 def _text(content) -> str | None:
     if content is None:
         return None

@@ -196,6 +196,33 @@ def test_resumable_upload_recovers_from_the_session_offset(spark):
         assert got.attempts == 1 + 3 + 1 + 1
 
 
+def test_an_upload_goes_on_in_its_earlier_session(spark):
+    """The sessions are made up: one holds 1,200 bytes, one holds everything, one has expired."""
+    content = bytes(range(250)) * 10
+
+    class Sessions:
+        def __init__(self):
+            self.held = {"half": content[:1200], "full": content}
+
+        def send(self, verb, uri, headers, body):
+            if verb == "POST":
+                self.held["new"] = b""
+                return 200, {"Location": "new"}, b""
+            if uri not in self.held:
+                return 410, {}, b"expired"
+            if not headers["Content-Range"].startswith("bytes */"):
+                assert int(headers["Content-Range"].split()[1].split("-")[0]) == len(self.held[uri])
+                self.held[uri] += body
+            done = self.held[uri] == content
+            return (200, {}, b"done") if done else (308, {"Range": f"bytes=0-{len(self.held[uri]) - 1}"} if self.held[uri] else {}, b"")
+
+    plan = spark.createDataFrame([(name, "u", "resumable", "image/png", bytearray(content), 1000, name) for name in ("half", "full", "lost")],
+                                 "object_id string, upload_uri string, mode string, type string, content binary, chunk long, session string")
+    got = {r.object_id: (r.outcome, r.attempts, r.session) for r in http.upload_objects(plan, Sessions, partitions=1).collect()}
+    # The question, and then the chunks that were missing.
+    assert got == {"half": ("ok", 1 + 2, "half"), "full": ("ok", 1, "full"), "lost": ("ok", 1 + 1 + 3, "new")}
+
+
 def test_worth_retrying_rule():
     assert http.worth_retrying(500, b"") and http.worth_retrying(429, b"")
     assert not http.worth_retrying(403, b"") and not http.worth_retrying(404, b"{}")

@@ -13,6 +13,7 @@ from restlake.operators import typed
 from restlake.operators.typed import Type
 from restlake.plans import typed as jobs
 from restlake.session import work_path
+from restlake.sources.tables import read_fields
 
 TEXT, COUNT = Type("string", {}), Type("bigint", {})
 RECORD = Type("struct", {"id": TEXT, "n": COUNT, "x": Type("double", {}), "on": Type("boolean", {}), "tags": Type("array", {"[]": TEXT}),
@@ -163,3 +164,17 @@ def test_request_bodies(spark):
     got = sorted((r.id, r.field_path, r.problem) for r in typed.body_problems(requests, {("a", "v1", "S"): RECORD}).collect())
     assert got == [("1", "n", "wrong_type"), ("1", "new", "unknown_field"), ("1", "rows.[].c", "unknown_field"), ("2", "", "not_json"), ("4", "", "wrong_type"), ("6", "", "not_json")]
     assert typed.body_problems(requests.limit(0), {}).count() == 0
+
+
+def test_masked_tables_read_only_the_named_leaves(spark, tmp_path):
+    path = str(tmp_path / "records")
+    spark.sql("""SELECT id, named_struct('email', concat('e', id), 'name', 'n') AS owner, map('k', id) AS labels, 'x' AS note,
+                 array(named_struct('sku', id, 'lots', array(named_struct('no', 1, 'day', 2)), 'qty', 7), null) AS lines FROM range(2)""").write.parquet(path)
+    got = read_fields(spark, path, "id, owner/email,lines/sku,lines/lots/no,labels/k,note/deeper,unknown")
+    assert got.schema.simpleString() == ("struct<id:bigint,owner:struct<email:string>,labels:map<string,bigint>,"
+                                         "lines:array<struct<sku:bigint,lots:array<struct<no:int>>>>>")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "day" not in plan and "note" not in plan and "qty" not in plan
+    assert [r.asDict(recursive=True) for r in got.orderBy("id").collect()] == [
+        {"id": i, "owner": {"email": f"e{i}"}, "labels": {"k": i}, "lines": [{"sku": i, "lots": [{"no": 1}]}, None]} for i in range(2)]
+    assert read_fields(spark, path, "unknown").columns == [] and read_fields(spark, path, "").count() == 2
