@@ -25,9 +25,9 @@ from restlake.llm.components import components
 from restlake.llm.frames import map_texts, quoted, read, release_memory, stored
 
 NGRAM, THRESHOLD = 5, 0.8
-#: A pair at the threshold shares no band in 3 of a million cases.
-BANDS, BAND_VALUES = 24, 4
-TOLERANCE = 1e-6
+#: A pair at the threshold shares no band in 1 of 10^11 cases.
+BANDS, BAND_VALUES = 48, 4
+TOLERANCE = 1e-10
 #: MinHash values compared before the next decision.
 STEP = 16
 #: Texts compared with each other in one task.
@@ -139,11 +139,12 @@ def _compare(threshold: float):
     def compare(table: pa.Table) -> pa.Table:
         group, key, block, place = (table.column(n).to_numpy() for n in ("root", "key", "block", "place"))
         sets = ngram_sets(table.column("text").combine_chunks())
-        # An id may stand for several texts, and a row may be repeated: one row of each set stays.
-        right_text = np.array([len(s) > 0 and set_key(s) == k for s, k in zip(sets, key)], bool)
-        _, once = np.unique(np.where(right_text, key, 0), return_index=True)
-        rows = once[right_text[once]]
-        rows = rows[np.argsort(group[rows], kind="stable")]
+        # An id may stand for several texts, and a row may be repeated: one row of each set stays
+        # in a group.  Other groups of the task, as those of other bands, may need the same set.
+        rows = np.flatnonzero([len(s) > 0 and set_key(s) == k for s, k in zip(sets, key)])
+        rows = rows[np.lexsort((key[rows], group[rows]))]
+        again = (np.diff(group[rows]) == 0) & (np.diff(key[rows]) == 0)
+        rows = np.delete(rows, np.flatnonzero(again) + 1)
         nodes, links, ends = [], [], []
         for part in np.split(rows, np.flatnonzero(np.diff(group[rows])) + 1) if len(rows) else []:
             here = [sets[i] for i in part]
@@ -207,13 +208,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         sizes = rows.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
         return rows.join(sizes, "root")
 
-    tasks = math.ceil(proposed.count() / BLOCK_ROWS) or 1
     placed = in_blocks(proposed.withColumn("place", F.lit(-1)))
     if placed.where(F.col("blocks") > MOST_BLOCKS).head(1):
         chained = placed.where(F.col("blocks") > MOST_BLOCKS).select("key", "copy_id")
         by_band = chained.join(banded.join(shared.select("place", "band"), ["place", "band"]), "key").select(
             "key", F.xxhash64("place", "band").alias("root"), "copy_id", "place")
         placed = placed.where(F.col("blocks") <= MOST_BLOCKS).unionByName(in_blocks(by_band))
+    tasks = math.ceil(placed.count() / BLOCK_ROWS) or 1
     placed = placed.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = placed.withColumn("other", other).select(

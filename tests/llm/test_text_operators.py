@@ -73,6 +73,17 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, most_blocks):
     assert near_duplicates.near_duplicates(empty).count() == 0 and near_duplicates.one_of_each(empty).count() == 0
 
 
+def test_chained_texts_keep_their_links_where_bands_share_a_task(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(near_duplicates, "MOST_BLOCKS", 1)
+    rng = random.Random(2)
+    words = [f"w{rng.randrange(400)}" for _ in range(1_300)]
+    # A window that moves over one long text: only neighbours are alike.
+    rows = [(i, " ".join(words[6 * i:6 * i + 100])) for i in range(200)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (0, 1 if i in (0, 199) else 2) for i in range(200)}
+
+
 def test_partners_share_a_band_and_come_once():
     rng = np.random.default_rng(1)
     bands = rng.integers(0, 60, (90, near_duplicates.BANDS)).astype(np.uint64)
