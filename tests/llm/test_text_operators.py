@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from restlake.llm import bpe, contamination, language_model, near_duplicates, personal_data, quality, toxicity
+from restlake.llm.boosting import fit_counted
 
 LONG = " ".join(f"w{i % 97}x{i % 89}" for i in range(30_000))
 TEXTS = [None, "", " \n\t", "one two three", "don't  stop\n\nnow é 字 12", LONG, LONG, "one two three"]
@@ -134,6 +135,26 @@ def test_rare_personal_data_of_a_large_corpus_is_learnt(spark):
     assert spans("there were 41555501 of them on 2024-05-17") == []
 
 
+def test_every_text_teaches_the_selector(spark):
+    # Made-up card numbers in 8 of 30,000 texts that all hold personal data.
+    cards = [d for d in map(str, range(4_000_111_122_223_000, 4_000_111_122_223_080)) if personal_data.luhn(d)]
+    mail = spark.range(30_000).selectExpr("concat('you can write to jane.doe', id, '@mail', id % 90, '.example.org for it') text")
+    selector = personal_data.learn_selector(mail.unionByName(spark.createDataFrame([(f"so pay with {d} then",) for d in cards], "text string")))
+    spans = lambda text: [text[s:e] for s, _, e in personal_data.find_spans(text, selector)[1]]
+    assert spans("so pay with 4111.1111.1111.1111 then") == ["4111.1111.1111.1111"]
+    assert spans("so pay with 4111.1111.1111.1112 then") == []
+
+
+def test_counted_rows_give_the_trees_of_repeated_rows():
+    rng = np.random.default_rng(3)
+    rows, counts = rng.integers(0, 5, (60, 3)).astype(np.uint8), rng.integers(1, 9, 60)
+    labels = (rows[:, 0] > 2).astype(int) ^ (rows[:, 1] == 4)
+    apart = fit_counted(np.repeat(rows, counts, axis=0), np.repeat(labels, counts), np.ones(counts.sum()))
+    together = fit_counted(rows, labels, counts)
+    assert np.allclose(apart.probability(rows), together.probability(rows))
+    assert ((together.probability(rows) > 0.5) == labels).all()
+
+
 def test_toxic_clauses_raise_the_score(spark):
     rows = [(i, f"filler{i} words here", 0) for i in range(60)] + [(100 + i, f"you are a zorbling{i} he said{i}", 1) for i in range(30)]
     table = spark.createDataFrame(rows + [(200, None, 0)], "doc_id long, text string, toxic int")
