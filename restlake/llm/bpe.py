@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from restlake.llm.frames import Shared, map_texts, read
+from restlake.llm.frames import Shared, map_texts, read, release_memory
 from restlake.llm.vocabulary import block_words, pack, reassemble, unpack
 
 #: How the tokenizer splits texts.
@@ -127,7 +127,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str
     tokenizer = Shared(docs.sparkSession, ranks, _tokenizer)
     found, sequences = block_words(docs, keep, text, split_texts)
 
-    def encode_words(batches):
+    def word_ids(batches):
         known: dict[bytes, list[int]] = {}
         one, waiting = tokenizer().encode_ordinary, []
         for batch in batches:
@@ -137,6 +137,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str], text: str
                 waiting = []
         yield from answers(waiting, known, one)
 
+    def encode_words(batches):
+        yield from word_ids(batches)
+        release_memory()
+
     # Words are dealt by their hash, so all uses of a word meet in one task.
     values = found.select("block", "slot", "word").repartition("word").mapInArrow(
         encode_words, "block long, slots binary, sizes binary, ids binary")

@@ -55,11 +55,13 @@ def map_texts(docs: DataFrame, find: Callable[..., Sequence[pa.Array]], columns:
     schema = StructType([StructField("row", packed.schema["row"].dataType), *columns.fields])
     names = schema.names
 
+    def found(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = batch.column(0)
+        made = find(*[rows.field(at) if kept else batch.column(at) for kept, at in places])
+        return pa.RecordBatch.from_arrays([rows, *made], names=names)
+
     def run(batches):
-        for batch in batches:
-            rows = batch.column(0)
-            made = find(*[rows.field(at) if kept else batch.column(at) for kept, at in places])
-            yield pa.RecordBatch.from_arrays([rows, *made], names=names)
+        yield from map(found, batches)
         release_memory()
 
     return packed.mapInArrow(run, schema)

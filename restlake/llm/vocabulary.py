@@ -11,6 +11,7 @@ one row per occurrence, so frequent words cause no hot keys.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,18 +32,27 @@ PART_BYTES = 2 << 20
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+def _hashed(data: np.ndarray, offsets: np.ndarray, split: Splitter) -> list[np.ndarray]:
+    """Starts, ends and hashes of all words, and words per row.  Splitting and
+    hashing take many times the memory of the text, so both go piece by piece."""
+    found, before = [], 0
+    for piece, edges in words.cut(data, offsets):
+        starts, ends, first = split(piece, edges)
+        found.append((starts + before, ends + before, words.hashes(piece, starts, ends), np.diff(first)))
+        before += len(piece)
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def _numbered(data: np.ndarray, offsets: np.ndarray, split: Splitter, counted: np.ndarray):
     """Distinct words, their occurrences in ``counted`` rows, all words as
     numbers (frequent words have small ones), and words per row."""
     number: dict[int, int] = {}
     spelled: list[bytes] = []
-    numbers, per_row, weights = [], [], []
+    numbers, per_row, tallies = [], [np.zeros(0, np.int64)], []
     row = 0
-    while row < len(offsets) - 1:
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PART_BYTES, "right")) - 1)
-        part = data[offsets[row]:offsets[last]]
-        starts, ends, first = split(part, offsets[row:last + 1] - offsets[row])
-        codes, keys = pd.factorize(words.hashes(part, starts, ends))
+    for part, edges in words.cut(data, offsets, PART_BYTES):
+        starts, ends, hashes, lengths = _hashed(part, edges, split)
+        codes, keys = pd.factorize(hashes)
         where = np.zeros(len(keys), np.int64)
         where[codes[::-1]] = np.arange(len(codes))[::-1]
         places = np.empty(len(keys), np.uint32)
@@ -53,16 +63,20 @@ def _numbered(data: np.ndarray, offsets: np.ndarray, split: Splitter, counted: n
                 spelled.append(raw[s:e])
             places[i] = at
         numbers.append(places[codes])
-        per_row.append(np.diff(first))
-        weights.append(np.repeat(counted[row:last], per_row[-1]))
-        row = last
-    flat = np.concatenate([np.zeros(0, np.uint32), *numbers])
-    uses = np.bincount(flat, minlength=len(spelled))
-    chosen = np.bincount(flat[np.concatenate([np.zeros(0, bool), *weights])], minlength=len(spelled))
+        per_row.append(lengths)
+        marked = np.repeat(counted[row:row + len(lengths)], lengths)
+        tallies.append((places, *[np.bincount(c, minlength=len(keys)) for c in (codes, codes[marked])]))
+        row += len(lengths)
+    uses, chosen = np.zeros((2, len(spelled)), np.int64)
+    for places, every, some in tallies:
+        uses[places] += every
+        chosen[places] += some
     order = np.argsort(-uses, kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    return [spelled[i] for i in order], chosen[order], rank[flat], np.concatenate([np.zeros(0, np.int64), *per_row])
+    for part in numbers:
+        part[:] = rank[part]
+    return [spelled[i] for i in order], chosen[order], numbers, np.concatenate(per_row)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +94,12 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting.append(batch)
     if waiting:
         yield joined()
+
+
+def _each_block(batches: Iterator[pa.RecordBatch], make: Callable) -> Iterator[pa.RecordBatch]:
+    """What ``make`` yields for each gathered batch.  No name here holds a batch,
+    so each is freed before the next is gathered, and all before memory is released."""
+    yield from itertools.chain.from_iterable(map(make, _gathered(batches)))
     release_memory()
 
 
@@ -87,8 +107,8 @@ def _blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
     """First and last row, bytes, offsets and a key made from the content."""
     first = 0
     for data, offsets in words.pieces(column, BLOCK_BYTES):
-        digest = hashlib.blake2b(data.tobytes(), digest_size=8)
-        digest.update(offsets.tobytes())
+        digest = hashlib.blake2b(data, digest_size=8)
+        digest.update(offsets)
         yield first, first + len(offsets) - 1, data, offsets, int.from_bytes(digest.digest(), "little", signed=True)
         first += len(offsets) - 1
 
@@ -107,38 +127,36 @@ def block_words(docs: DataFrame, keep: list[str], text: str, split: Splitter, co
     packed = docs.select(F.struct(*quoted(keep)).alias("row"), *[c.alias("text") for c in quoted([text])],
                          (F.lit(True) if counted is None else counted).alias("counted"))
 
-    def dictionary(batches):
-        for batch in _gathered(batches):
-            marks = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)
-            for first, last, data, offsets, key in _blocks(batch.column(1)):
-                spelled, uses, _, _ = _numbered(data, offsets, split, marks[first:last])
-                for i in range(0, len(spelled), 50_000):
-                    part = spelled[i:i + 50_000]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(part), key)), pa.array(np.arange(i, i + len(part), dtype=np.int32)),
-                        pa.array(part, pa.binary()), pa.array(uses[i:i + len(part)].astype(np.int64))],
-                        names=["block", "slot", "word", "n"])
-
-    def sequences(batches):
-        for batch in _gathered(batches):
-            for first, last, data, offsets, key in _blocks(batch.column(1)):
-                _, _, slots, lengths = _numbered(data, offsets, split, np.zeros(last - first, bool))
-                rows = batch.column(0).slice(first, last - first)
+    def dictionary(batch):
+        marks = np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)
+        for first, last, data, offsets, key in _blocks(batch.column(1)):
+            spelled, uses = _numbered(data, offsets, split, marks[first:last])[:2]
+            for i in range(0, len(spelled), 50_000):
+                part = spelled[i:i + 50_000]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([key], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                    pa.array([lengths.tolist()], pa.list_(pa.int64())),
-                    pa.array([pack(slots)], pa.binary())],
-                    names=["block", "rows", "lengths", "slots"])
+                    pa.array(np.full(len(part), key)), pa.array(np.arange(i, i + len(part), dtype=np.int32)),
+                    pa.array(part, pa.binary()), pa.array(uses[i:i + len(part)])],
+                    names=["block", "slot", "word", "n"])
+
+    def sequences(batch):
+        for first, last, data, offsets, key in _blocks(batch.column(1)):
+            slots, lengths = _numbered(data, offsets, split, np.zeros(last - first, bool))[2:]
+            rows = batch.column(0).slice(first, last - first)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([key], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                pa.array([lengths.tolist()], pa.list_(pa.int64())),
+                pa.array([pack(np.concatenate([np.zeros(0, np.uint32), *slots]))], pa.binary())],
+                names=["block", "rows", "lengths", "slots"])
 
     row = packed.schema["row"].dataType.simpleString()
-    return (packed.mapInArrow(dictionary, "block long, slot int, word binary, n long"),
-            packed.mapInArrow(sequences, f"block long, rows array<{row}>, lengths array<long>, slots binary"))
+    return (packed.mapInArrow(lambda batches: _each_block(batches, dictionary), "block long, slot int, word binary, n long"),
+            packed.mapInArrow(lambda batches: _each_block(batches, sequences), f"block long, rows array<{row}>, lengths array<long>, slots binary"))
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Numbers below 2^32, byte by byte in four planes, compressed."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:

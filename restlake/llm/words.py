@@ -42,9 +42,13 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and row offsets of consecutive rows of about ``size`` bytes."""
-    data, offsets = flat(column)
+    return cut(*flat(column), size)
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for rows given as bytes and offsets."""
     first = 0
-    while first < len(column):
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last

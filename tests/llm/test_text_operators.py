@@ -7,13 +7,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from restlake.llm import bpe, contamination, language_model, near_duplicates, personal_data, quality, toxicity
+from restlake.llm import bpe, contamination, language_model, near_duplicates, personal_data, quality, toxicity, vocabulary, words
 from restlake.llm.boosting import fit_counted
 
 LONG = " ".join(f"w{i % 97}x{i % 89}" for i in range(30_000))
@@ -37,6 +38,22 @@ def test_bpe_encodes_like_the_tokenizer_and_decodes_back(spark, docs):
     assert bpe.encode(docs.limit(0), ranks, ["doc_id"]).count() == 0
 
 
+def test_numbering_words_takes_a_small_multiple_of_the_memory_of_texts(monkeypatch):
+    for table in ("_powers", "_inverses"):
+        monkeypatch.setattr(words, table, np.ones(1, np.uint64))
+    texts = [" ".join(f"word{i * i % 5003}" for i in range(n, n + 100)) for n in range(0, 700_000, 100)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    bpe.split_texts(data[:9], np.array([0, 9]))
+    tracemalloc.start()
+    try:
+        spelled, uses, numbers, lengths = vocabulary._numbered(data, offsets, bpe.split_texts, np.ones(len(texts), bool))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert b"".join(spelled[i] for part in numbers for i in part) == data.tobytes()
+    assert uses.sum() == lengths.sum() and peak < 10 * len(data)
+
+
 def test_passages_are_found_in_one_or_many_slices(spark, docs):
     passage = " ".join(f"test{i}" for i in range(14))
     texts = docs.select("doc_id", "text", "n_words").unionByName(spark.createDataFrame(
